@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seaway.functions.parsing import file_date, report_date, report_time
+from seaway.functions.reference_sql import CLEANED_REPORTS_SQL as _CLEANED
+from seaway.functions.reference_sql import REPORT_TIME_SQL as _TS
+from seaway.operators.cleaning import REJECTED_REPORTS_SQL as _REJECTED
 from seaway.operators.cleaning import quarantine_rejected_reports
 from seaway.schema import REPORT_KEY
 
@@ -84,3 +87,43 @@ def late_reports_by_file(raw: DataFrame) -> DataFrame:
         F.max(F.when(lag > 0, lag)).cast("int").alias("max_days_late"),
         F.count_if(F.col("report_date").isNull()).alias("unparsed_rows"),
     )
+
+
+# DuckDB statements of what the audits return, used by the tests.
+
+REJECTIONS_BY_FILE_SQL = (
+    f"SELECT source_file, reject_reason, count(*) AS rejected_rows FROM ({_REJECTED}) q GROUP BY 1, 2"
+)
+CLEANING_AUDIT_BY_FILE_SQL = f"""
+SELECT b.source_file, b.n AS rows_before, coalesce(a.n, 0) AS rows_after
+FROM (SELECT source_file, count(*) AS n FROM ais_reports GROUP BY 1) b
+LEFT JOIN (SELECT source_file, count(*) AS n FROM ({_CLEANED}) c GROUP BY 1) a
+  ON a.source_file IS NOT DISTINCT FROM b.source_file
+"""
+CLEANING_AUDIT_TOTAL_SQL = f"""
+SELECT rows_before, rows_after, rows_before - rows_after AS rows_removed,
+       CASE WHEN rows_before > 0 THEN
+         CAST((20000 * (rows_before - rows_after) + rows_before) // (2 * rows_before) AS DOUBLE) / 100 END
+         AS pct_removed
+FROM (SELECT (SELECT count(*) FROM ais_reports) AS rows_before,
+             (SELECT count(*) FROM ({_CLEANED}) c) AS rows_after) t
+"""
+DUPLICATE_KEYS_SQL = """
+SELECT mmsi, base_date_time, count(*) AS copies, count(DISTINCT source_file) AS files,
+       count(DISTINCT struct_pack(longitude, latitude, sog, cog, heading, vessel_name, imo, call_sign,
+             vessel_type, status, length, width, draft, cargo, transceiver, base_date_time_ts)) > 1
+         AS conflicting
+FROM position_store GROUP BY mmsi, base_date_time HAVING count(*) > 1
+"""
+LATE_REPORTS_BY_FILE_SQL = f"""
+SELECT source_file, any_value(file_date) AS file_date,
+       count(*) FILTER (WHERE report_date < file_date) AS late_rows,
+       CAST(max(file_date - report_date) FILTER (WHERE report_date < file_date) AS INTEGER) AS max_days_late,
+       count(*) FILTER (WHERE report_date IS NULL) AS unparsed_rows
+FROM (SELECT source_file,
+             TRY_CAST(regexp_extract(lower(source_file), '^ais-([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE)
+               AS file_date,
+             CAST({_TS} AS DATE) AS report_date
+      FROM ais_reports) r
+GROUP BY source_file
+"""

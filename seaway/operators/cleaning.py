@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seaway.functions import reference_sql as _sql
 from seaway.functions.ordering import first_per_group
 from seaway.functions.parsing import report_time, to_double, to_int
 from seaway.schema import (
@@ -146,3 +147,63 @@ def quarantine_rejected_reports(raw: DataFrame) -> DataFrame:
     """Raw rows that cleaning rejects, unchanged, with the first rule each fails."""
     raw = raw.select(*RAW_COLUMNS)
     return raw.withColumn("reject_reason", reject_reason(raw)).where(F.col("reject_reason").isNotNull())
+
+
+# DuckDB statements of what the cleaning jobs return, used by the tests.
+
+RAW_WITH_POSITION_SQL = (
+    f"SELECT {_sql.RAW_COLUMNS_SQL} FROM (SELECT *, {_sql.sql_double('latitude')} AS lat_d, "
+    f"{_sql.sql_double('longitude')} AS lon_d FROM ais_reports) r "
+    "WHERE coalesce(lat_d BETWEEN -90 AND 90 AND lon_d BETWEEN -180 AND 180 "
+    "AND NOT isnan(lat_d) AND NOT isnan(lon_d), false)"
+)
+VALID_SPEED_ROWS_SQL = (
+    f"SELECT {_sql.RAW_COLUMNS_SQL} FROM (SELECT *, {_sql.sql_double('sog')} AS sog_d FROM ais_reports) r "
+    "WHERE sog_d IS NULL OR coalesce(sog_d >= 0 AND sog_d < 102.3 AND NOT isnan(sog_d), false)"
+)
+VALID_MMSI_ROWS_SQL = f"SELECT {_sql.RAW_COLUMNS_SQL} FROM ais_reports WHERE coalesce(length(mmsi) = 9, false)"
+TYPED_REPORTS_SQL = _sql.TYPED_REPORTS_SQL
+REPORT_TIMES_SQL = (
+    f"SELECT mmsi, base_date_time, source_file, {_sql.REPORT_TIME_SQL} AS base_date_time_ts FROM ais_reports"
+)
+FILLED_STATUS_SQL = (
+    f"SELECT mmsi, base_date_time, source_file, coalesce({_sql.sql_int('status')}, -1) AS status FROM ais_reports"
+)
+NORMALIZED_IDENTITY_SQL = (
+    "SELECT mmsi, base_date_time, source_file, trim(upper(vessel_name)) AS vessel_name, "
+    "trim(upper(call_sign)) AS call_sign FROM ais_reports"
+)
+CLEANED_REPORTS_SQL = _sql.CLEANED_REPORTS_SQL
+STORE_SURVIVORS_SQL = f"""
+SELECT {_sql.STORE_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi, base_date_time ORDER BY
+    longitude ASC NULLS LAST, latitude ASC NULLS LAST, sog ASC NULLS LAST, cog ASC NULLS LAST,
+    heading ASC NULLS LAST, vessel_name ASC NULLS LAST, imo ASC NULLS LAST, call_sign ASC NULLS LAST,
+    vessel_type ASC NULLS LAST, status ASC NULLS LAST, length ASC NULLS LAST, width ASC NULLS LAST,
+    draft ASC NULLS LAST, cargo ASC NULLS LAST, transceiver ASC NULLS LAST, source_file ASC NULLS LAST,
+    base_date_time_ts ASC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+  FROM position_store
+) WHERE rn = 1
+"""
+PER_FILE_SURVIVORS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi, base_date_time, source_file ORDER BY
+    longitude ASC NULLS LAST, latitude ASC NULLS LAST, sog ASC NULLS LAST, cog ASC NULLS LAST,
+    heading ASC NULLS LAST, vessel_name ASC NULLS LAST, imo ASC NULLS LAST, call_sign ASC NULLS LAST,
+    vessel_type ASC NULLS LAST, status ASC NULLS LAST, length ASC NULLS LAST, width ASC NULLS LAST,
+    draft ASC NULLS LAST, cargo ASC NULLS LAST, transceiver ASC NULLS LAST) AS rn
+  FROM ({_sql.TYPED_REPORTS_SQL}) t
+) WHERE rn = 1
+"""
+REJECTED_REPORTS_SQL = f"""
+SELECT {_sql.RAW_COLUMNS_SQL}, reason AS reject_reason FROM (
+  SELECT r.*, CASE
+    WHEN NOT coalesce(t.latitude BETWEEN -90 AND 90 AND t.longitude BETWEEN -180 AND 180
+                      AND NOT isnan(t.latitude) AND NOT isnan(t.longitude), false) THEN 'position'
+    WHEN NOT (t.sog IS NULL OR coalesce(t.sog >= 0 AND t.sog < 102.3 AND NOT isnan(t.sog), false)) THEN 'speed'
+    WHEN NOT coalesce(length(r.mmsi) = 9, false) THEN 'mmsi' END AS reason
+  FROM ais_reports r, LATERAL (SELECT {_sql.sql_double('r.latitude')} AS latitude,
+                                      {_sql.sql_double('r.longitude')} AS longitude,
+                                      {_sql.sql_double('r.sog')} AS sog) t
+) WHERE reason IS NOT NULL
+"""

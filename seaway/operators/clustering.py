@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaway.functions import reference_sql as _sql
 from seaway.functions.parsing import not_nan
 from seaway.operators.sampling import SAMPLE_FRACTION, SAMPLE_KEYS, SAMPLE_SEED, keyed_sample
 from seaway.schema import MOVEMENT_FEATURES
@@ -230,3 +231,85 @@ def fit_kmeans(train_z: DataFrame, k: int = K, seed: int = KMEANS_SEED,
 def centres_frame(spark: SparkSession, centres: Centres) -> DataFrame:
     rows = [(int(i), *map(float, v)) for i, v in centres]
     return spark.createDataFrame(rows, "cluster_id int, longitude double, latitude double, sog double, cog double")
+
+
+# DuckDB statements of the clustering results over stored models, used by the tests.
+ELIGIBLE_CONDITION_SQL = (
+    "longitude IS NOT NULL AND latitude IS NOT NULL AND sog IS NOT NULL AND cog IS NOT NULL "
+    "AND NOT isnan(longitude) AND NOT isnan(latitude) AND NOT isnan(sog) AND NOT isnan(cog) "
+    "AND sog BETWEEN 0 AND 50 AND cog BETWEEN 0 AND 360 AND latitude BETWEEN -90 AND 90 "
+    "AND longitude BETWEEN -180 AND 180"
+)
+ELIGIBLE_REPORTS_SQL = (
+    "SELECT mmsi, base_date_time_ts AS timestamp, longitude, latitude, sog, cog FROM position_store "
+    f"WHERE {ELIGIBLE_CONDITION_SQL}"
+)
+TRAINING_REPORTS_SQL = f"{ELIGIBLE_REPORTS_SQL} AND {_sql.KEYED_SAMPLE_CONDITION_SQL}"
+TRAINING_SCALING_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, avg({c}) AS mean, coalesce(stddev_samp({c}), 0) AS std "
+    f"FROM ({TRAINING_REPORTS_SQL}) t"
+    for c in MOVEMENT_FEATURES
+)
+
+
+def _z_sql(c: str) -> str:
+    mean = f"(SELECT mean FROM feature_scaling WHERE feature = '{c}')"
+    std = f"(SELECT std FROM feature_scaling WHERE feature = '{c}')"
+    return f"CASE WHEN {std} = 0 THEN 0.0 ELSE ({c} - {mean}) / {std} END"
+
+
+def _z_select(source: str) -> str:
+    return (f"SELECT *, {_z_sql('longitude')} AS longitude_z, {_z_sql('latitude')} AS latitude_z, "
+            f"{_z_sql('sog')} AS sog_z, {_z_sql('cog')} AS cog_z FROM ({source}) e")
+
+
+def _labelled_sql(source: str) -> str:
+    dist = ("(z.longitude_z - c.longitude) ^ 2 + (z.latitude_z - c.latitude) ^ 2 "
+            "+ (z.sog_z - c.sog) ^ 2 + (z.cog_z - c.cog) ^ 2")
+    return f"""
+SELECT z.* EXCLUDE (rid), (SELECT c.cluster_id FROM cluster_centres c
+                           ORDER BY {dist}, c.cluster_id LIMIT 1) AS vessel_cluster
+FROM (SELECT *, row_number() OVER () AS rid FROM ({_z_select(source)}) s) z
+"""
+
+
+STANDARDIZED_FEATURES_SQL = (
+    f"SELECT mmsi, timestamp, longitude_z, latitude_z, sog_z, cog_z FROM ({_z_select(ELIGIBLE_REPORTS_SQL)}) z"
+)
+STORED_MODEL_LABELS_SQL = (
+    "SELECT mmsi, timestamp, longitude, latitude, sog, cog, vessel_cluster "
+    f"FROM ({_labelled_sql(ELIGIBLE_REPORTS_SQL)}) l"
+)
+STORED_MODEL_COUNTS_SQL = (
+    f"SELECT vessel_cluster, count(*) AS observation_count FROM ({STORED_MODEL_LABELS_SQL}) l GROUP BY 1"
+)
+TRAINING_LABELS_SQL = _labelled_sql(TRAINING_REPORTS_SQL)
+TRAINING_CLUSTER_SIZES_SQL = (
+    f"SELECT vessel_cluster, count(*) AS observations FROM ({TRAINING_LABELS_SQL}) l GROUP BY 1 ORDER BY 1"
+)
+TRAINING_CLUSTER_PROFILES_SQL = (
+    "SELECT vessel_cluster, avg(sog) AS avg_sog, avg(cog) AS avg_cog, avg(latitude) AS avg_latitude, "
+    f"avg(longitude) AS avg_longitude FROM ({TRAINING_LABELS_SQL}) l GROUP BY 1"
+)
+TRAINING_SILHOUETTE_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS pid, * FROM ({TRAINING_LABELS_SQL}) x),
+d AS (
+  SELECT p.pid, p.vessel_cluster AS own, q.vessel_cluster AS other,
+         sum((p.longitude_z - q.longitude_z) ^ 2 + (p.latitude_z - q.latitude_z) ^ 2
+             + (p.sog_z - q.sog_z) ^ 2 + (p.cog_z - q.cog_z) ^ 2) AS total,
+         count(*) FILTER (WHERE p.pid <> q.pid) AS n
+  FROM l p JOIN l q ON true GROUP BY 1, 2, 3
+),
+s AS (
+  SELECT pid,
+         max(CASE WHEN other = own THEN n END) AS own_n,
+         max(CASE WHEN other = own AND n > 0 THEN total / n END) AS a,
+         min(CASE WHEN other <> own THEN total / n END) AS b
+  FROM d GROUP BY pid
+)
+SELECT count(*) AS points,
+       CASE WHEN (SELECT count(DISTINCT vessel_cluster) FROM l) < 2 THEN NULL ELSE
+       avg(CASE WHEN own_n = 0 THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0
+                ELSE (b - a) / greatest(a, b) END) END AS silhouette
+FROM s
+"""

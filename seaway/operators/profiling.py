@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seaway.functions import reference_sql as _sql
 from seaway.functions.parsing import missing, not_nan
+from seaway.schema import DOUBLE_FIELDS, RAW_COLUMNS, STORE_COLUMNS, field_type
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.05
@@ -138,3 +140,48 @@ def preview(df: DataFrame, n: int, columns: Sequence[str] | None = None,
     if columns:
         df = df.select(*columns)
     return df.limit(n)
+
+
+# DuckDB statements of what the profiles return, used by the tests.
+RAW_TEXT_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count "
+    "FROM ais_reports"
+    for c in RAW_COLUMNS
+)
+STORE_INSPECTION_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{field_type(c).simpleString()}' AS data_type, "
+    f"count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count FROM position_store"
+    for c in STORE_COLUMNS
+)
+STORE_NULL_COLUMNS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count FROM position_store"
+    for c in STORE_COLUMNS
+) + ") WHERE null_count > 0"
+
+
+def _describe_sql(source: str) -> str:
+    parts = []
+    for c in DOUBLE_FIELDS:
+        v = f"CASE WHEN NOT isnan({c}) THEN {c} END"
+        parts.append(
+            f"SELECT '{c}' AS measure, count({v}) AS n, avg({v}) AS mean, "
+            f"CASE WHEN count({v}) >= 2 THEN stddev_samp({v}) END AS stddev, "
+            f"min({v}) AS min, max({v}) AS max FROM ({source}) t"
+        )
+    return " UNION ALL ".join(parts)
+
+
+FEED_MEASURES_SQL = _describe_sql(_sql.TYPED_REPORTS_SQL)
+SAMPLED_FEED_MEASURES_SQL = _describe_sql(
+    f"{_sql.TYPED_REPORTS_SQL} WHERE {_sql.KEYED_SAMPLE_CONDITION_SQL}"
+)
+STORE_LAYOUT_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{c}', '{field_type(c).simpleString()}', true)" for i, c in enumerate(
+        ["mmsi", "base_date_time", "longitude", "latitude", "sog", "cog", "heading", "vessel_name", "imo",
+         "call_sign", "vessel_type", "status", "length", "width", "draft", "cargo", "transceiver",
+         "base_date_time_ts", "source_file", "loaded_at"])
+) + ") t(ordinal, column_name, data_type, nullable)"
+STORE_PREVIEW_SQL = (
+    "SELECT mmsi, base_date_time, longitude, latitude, sog, source_file FROM position_store "
+    "ORDER BY mmsi ASC NULLS LAST, base_date_time ASC NULLS LAST, source_file ASC NULLS LAST LIMIT 10"
+)

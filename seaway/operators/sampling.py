@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from seaway.functions import reference_sql as _sql
 from seaway.functions.hashing import in_keyed_sample
 
 SAMPLE_SEED = 42
@@ -32,3 +33,9 @@ def keyed_sample(
 def random_sample(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Seeded Bernoulli sample without replacement."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# DuckDB statement of the keyed sample of the store, used by the tests.
+KEYED_STORE_SAMPLE_SQL = (
+    f"SELECT {_sql.STORE_COLUMNS_SQL} FROM position_store WHERE {_sql.KEYED_SAMPLE_CONDITION_SQL}"
+)

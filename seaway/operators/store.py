@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seaway.functions import reference_sql as _sql
 from seaway.schema import REPORT_KEY, STORE_COLUMNS
 
 # Report dates of one batch span a few days; above this many a broadcast is not used.
@@ -54,3 +55,21 @@ def rebuild_store_dates(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     stored = store.withColumn("report_date", report_date_of())
     kept = stored.join(dates, stored["report_date"].eqNullSafe(dates["report_date"]), "left_anti")
     return kept.select(*STORE_COLUMNS).unionByName(new_rows)
+
+
+# DuckDB statements of the store merges for a batch written at 2025-05-29 06:00:00, used by the tests.
+_NEW_ROWS_SQL = f"SELECT *, TIMESTAMP '2025-05-29 06:00:00' AS loaded_at FROM ({_sql.CLEANED_REPORTS_SQL}) c"
+UPSERTED_STORE_SQL = f"""
+SELECT {_sql.STORE_COLUMNS_SQL} FROM ({_NEW_ROWS_SQL}) n
+UNION ALL
+SELECT {_sql.STORE_COLUMNS_SQL} FROM position_store s
+WHERE NOT EXISTS (SELECT 1 FROM ({_NEW_ROWS_SQL}) n
+                  WHERE n.mmsi = s.mmsi AND n.base_date_time IS NOT DISTINCT FROM s.base_date_time)
+"""
+REBUILT_STORE_DATES_SQL = f"""
+SELECT {_sql.STORE_COLUMNS_SQL} FROM ({_NEW_ROWS_SQL}) n
+UNION ALL
+SELECT {_sql.STORE_COLUMNS_SQL} FROM position_store s
+WHERE NOT EXISTS (SELECT 1 FROM ({_NEW_ROWS_SQL}) n
+                  WHERE CAST(n.base_date_time_ts AS DATE) IS NOT DISTINCT FROM CAST(s.base_date_time_ts AS DATE))
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seaway.functions import reference_sql as _sql
 from seaway.functions.parsing import not_nan
 from seaway.functions.rounding import round_half_up, rounded_max, rounded_mean
 
@@ -124,3 +125,44 @@ def vessel_daily_activity(df: DataFrame) -> DataFrame:
             rounded_max("sog", 2).alias("max_speed_knots"),
         )
     )
+
+
+# DuckDB statements of the exact marts, used by the tests.
+def _shared_sql() -> str:
+    return (f"count(*) AS total_records, count(DISTINCT mmsi) AS unique_vessels, "
+            f"{_sql.exact_round_mean('sog', 2)} AS avg_speed_knots")
+
+
+DAILY_TRAFFIC_EXACT_SQL = (
+    f"SELECT substr(base_date_time, 1, 10) AS date, {_shared_sql()} FROM position_store "
+    "WHERE base_date_time IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+HOURLY_TRAFFIC_EXACT_SQL = (
+    f"SELECT substr(base_date_time, 12, 2) AS hour, {_shared_sql()} FROM position_store "
+    "WHERE base_date_time IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+VESSEL_SUMMARY_SQL = f"""
+SELECT mmsi, count(*) AS observation_count, {_sql.exact_round_mean('sog', 2)} AS avg_speed_knots,
+       {_sql.exact_round_max('sog', 2)} AS max_speed_knots,
+       {_sql.exact_round_mean('latitude', 4)} AS avg_latitude,
+       {_sql.exact_round_mean('longitude', 4)} AS avg_longitude
+FROM position_store WHERE mmsi IS NOT NULL GROUP BY mmsi
+"""
+TOP_VESSELS_SQL = f"SELECT * FROM ({VESSEL_SUMMARY_SQL}) v ORDER BY observation_count DESC, mmsi ASC LIMIT 20"
+GEOGRAPHIC_TRAFFIC_EXACT_SQL = f"""
+SELECT {_sql.cell_zone('latitude')} AS latitude_zone, {_sql.cell_zone('longitude')} AS longitude_zone,
+       {_shared_sql()}
+FROM position_store
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+GROUP BY 1, 2 ORDER BY total_records DESC, latitude_zone, longitude_zone
+"""
+BUSIEST_CELLS_SQL = f"SELECT * FROM ({GEOGRAPHIC_TRAFFIC_EXACT_SQL}) g ORDER BY total_records DESC, latitude_zone, longitude_zone LIMIT 20"
+VESSEL_DAILY_ACTIVITY_SQL = f"""
+SELECT mmsi, substr(base_date_time, 1, 10) AS date, count(*) AS reports,
+       {_sql.exact_round_mean('sog', 2)} AS avg_speed_knots, {_sql.exact_round_max('sog', 2)} AS max_speed_knots
+FROM position_store WHERE base_date_time IS NOT NULL GROUP BY 1, 2
+"""
+CLEANED_FEED_DAILY_TRAFFIC_SQL = (
+    f"SELECT substr(base_date_time, 1, 10) AS date, {_shared_sql()} FROM ({_sql.CLEANED_REPORTS_SQL}) c "
+    "WHERE base_date_time IS NOT NULL GROUP BY 1 ORDER BY 1"
+)

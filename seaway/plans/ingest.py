@@ -121,3 +121,33 @@ def ingest_new_days(spark: SparkSession, feed: DataFrame, listing: DataFrame, le
     ]
     spark.createDataFrame(ledger_rows, ledger_schema()).write.mode("append").parquet(ledger_table)
     return spark.createDataFrame(sorted(counts.items()), "file_date date, rows_loaded bigint")
+
+
+# DuckDB statements of the planning results for 2025-05-01 to 2025-05-28, used by the tests.
+_DAILY_NAME_DATE_SQL = (
+    "CASE WHEN regexp_full_match(lower({c}), 'ais-[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\.csv(\\.zst)?') "
+    "THEN TRY_CAST(substr(lower({c}), 5, 10) AS DATE) END"
+)
+_LANDED_SQL = (
+    "SELECT " + _DAILY_NAME_DATE_SQL.format(c="file_name") + " AS file_date FROM landing_files "
+    "WHERE NOT is_dir AND path = 'landing/ais/' || file_name AND strpos(file_name, '/') = 0"
+)
+_COMMITTED_SQL = (
+    "SELECT DISTINCT " + _DAILY_NAME_DATE_SQL.format(c="file_name") + " AS file_date FROM ingest_ledger "
+    "WHERE state = 'committed'"
+)
+INCREMENTAL_PLAN_SQL = f"""
+SELECT file_date, count(*) AS landed_files FROM ({_LANDED_SQL}) l
+WHERE file_date BETWEEN DATE '2025-05-01' AND DATE '2025-05-28'
+  AND file_date NOT IN (SELECT file_date FROM ({_COMMITTED_SQL}) c WHERE file_date IS NOT NULL)
+GROUP BY 1
+"""
+INTERRUPTED_DAYS_SQL = f"""
+SELECT file_date, count(*) AS attempts,
+       arg_max(state, (started_at, run_id)) AS last_state,
+       arg_max(started_at, (started_at, run_id)) AS last_started_at
+FROM (SELECT *, {_DAILY_NAME_DATE_SQL.format(c="file_name")} AS file_date FROM ingest_ledger) l
+WHERE file_date IS NOT NULL
+GROUP BY file_date
+HAVING count(*) FILTER (WHERE state = 'committed') = 0
+"""

@@ -41,3 +41,11 @@ def landed_daily_files(listing: DataFrame, prefix: str = LANDING_PREFIX) -> Data
         .withColumn("file_date", daily_name_date("file_name"))
         .where(F.col("file_date").isNotNull())
     )
+
+
+# DuckDB statement of the selected report files, used by the tests.
+REPORT_FILES_SQL = (
+    "SELECT path, file_name, size_bytes FROM landing_files WHERE NOT is_dir "
+    "AND path = 'landing/ais/' || file_name AND strpos(file_name, '/') = 0 "
+    "AND lower(file_name) LIKE '%.csv'"
+)

@@ -16,11 +16,12 @@ from seaway.operators import audit, cleaning, clustering as ml, profiling, sampl
 from seaway.operators import traffic
 from seaway.plans import clustering as cluster_job
 from seaway.plans import ingest, marts
+from seaway.plans import store as store_plan
 from seaway.plans.workspace import run_folder
-from seaway.schema import DOUBLE_FIELDS, FEED_FIELDS, RAW_COLUMNS, STORE_COLUMNS
+from seaway.schema import DOUBLE_FIELDS, FEED_FIELDS, RAW_COLUMNS, REPORT_KEY, STORE_COLUMNS
 from seaway.sources import landing
 from seaway.sources.sinks import write_csv, write_parquet
-from seaway.sources.tables import read_table
+from seaway.sources.tables import read_table, spread
 
 # Date range and run time of the incremental jobs over the stored feed.
 FEED_START = "2025-05-01"
@@ -29,7 +30,7 @@ STORE_RUN_TIME = "2025-05-29 06:00:00"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ais_reports").select(*RAW_COLUMNS)
+    return spread(read_table(spark, tables_dir, "ais_reports").select(*RAW_COLUMNS), REPORT_KEY)
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,17 +101,30 @@ def clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_cleaned(spark, raw, out)
 
 
-def publish_cleaned(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
-    """Write the cleaned table (and the quarantine beside it); fail on an empty feed."""
+def publish_cleaned(spark: SparkSession, raw: DataFrame, out_root: str,
+                    quarantine: bool = False) -> DataFrame:
+    """Write the cleaned table in one commit, replacing the previous one, and return it.
+
+    An empty feed is an error, so an old cleaned table is never silently
+    replaced by nothing.  Row totals before and after are observed during the
+    write itself, with no extra pass.  With ``quarantine`` the rejected rows
+    are written beside the cleaned table.
+    """
     if raw.limit(1).count() == 0:
         raise ValueError("no raw reports to clean; the previous cleaned table is kept")
-    write_parquet(cleaning.clean_reports(raw), f"{out_root}/cleaned")
-    write_parquet(cleaning.quarantine_rejected_reports(raw), f"{out_root}/quarantine")
+    counted = raw.observe("feed", F.count(F.lit(1)).alias("rows_before"))
+    cleaned = cleaning.clean_reports(counted).observe("cleaned", F.count(F.lit(1)).alias("rows_after"))
+    write_parquet(cleaned, f"{out_root}/cleaned")
+    if quarantine:
+        write_parquet(cleaning.quarantine_rejected_reports(raw), f"{out_root}/quarantine")
     return spark.read.parquet(f"{out_root}/cleaned")
 
 
 def quarantine_rejected_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.quarantine_rejected_reports(_raw(spark, tables_dir))
+    """Write the rejected raw rows as their own table and return them as written."""
+    out = run_folder(spark, "quarantine")
+    write_parquet(cleaning.quarantine_rejected_reports(_raw(spark, tables_dir)), out)
+    return spark.read.parquet(out)
 
 
 def rejection_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,9 +333,10 @@ def upsert_store_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_store_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rebuilt = store_ops.rebuild_store_dates(_store(spark, tables_dir), _new_store_rows(spark, tables_dir))
-    out = run_folder(spark, "store_dates")
-    write_parquet(rebuilt.withColumn("report_date", F.to_date("base_date_time_ts")), out, ["report_date"])
+    """Lay the store out by report date, then replace the dates the new batch touches."""
+    out = run_folder(spark, "store_by_date")
+    store_plan.layout_by_report_date(_store(spark, tables_dir), out)
+    store_plan.replace_report_dates(_new_store_rows(spark, tables_dir), out)
     return spark.read.parquet(out).select(*STORE_COLUMNS)
 
 

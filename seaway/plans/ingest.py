@@ -71,56 +71,53 @@ def ledger_schema() -> str:
 
 
 def daily_rows(feed: DataFrame, planned: DataFrame) -> DataFrame:
-    """Feed rows of the planned days: rows whose file is the plain daily CSV of that date."""
+    """Feed rows of the planned days: rows whose file is the daily CSV of that date."""
     named = feed.withColumn("file_date", daily_name_date("source_file")).where(
         F.lower("source_file").endswith(".csv")
     )
     return named.join(F.broadcast(planned.select("file_date")), "file_date", "left_semi")
 
 
+def planned_paths(listing: DataFrame, planned: DataFrame) -> DataFrame:
+    """Landed entries (plain or compressed) of the planned days."""
+    return landed_daily_files(listing).join(F.broadcast(planned.select("file_date")), "file_date", "left_semi")
+
+
 def ingest_new_days(spark: SparkSession, feed: DataFrame, listing: DataFrame, ledger: DataFrame,
                     raw_table: str, ledger_table: str, start: str, end: str,
                     run_time: dt.datetime | None = None) -> DataFrame:
     """Append each planned day's rows to the raw table as its own partition.
 
-    ``feed`` is the decoded content of the landed files (a text scan of the
-    daily files).  Rows are written partitioned by ``file_date`` with dynamic
-    partition overwrite, so a retried day replaces whatever a failed attempt
-    left.  The ledger gets a committed row per day only after the write
-    committed.  Returns rows loaded per planned date (0 when the feed holds none).
+    ``feed`` is the decoded content of the landed files (``read_text_csv`` over
+    ``planned_paths`` decodes compressed files).  Rows are written partitioned
+    by ``file_date`` with dynamic partition overwrite, so a retried day
+    replaces whatever a failed attempt left and other days stay untouched.
+    The ledger gets a committed row per day only after the write committed.
+    Returns the rows loaded per planned date (0 when the feed holds none).
     """
-    planned = plan_incremental_load(listing, ledger, start, end).select("file_date")
-    plan_rows = planned.collect()  # one row per day in the range: bounded by the range length
-    if not plan_rows:
-        return spark.createDataFrame([], "file_date date, rows_loaded bigint")
-    planned_days = spark.createDataFrame([(r.file_date,) for r in plan_rows], "file_date date")
-    rows = daily_rows(feed, planned_days)
-    counts = {}
     started = run_time or dt.datetime.now()
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_date")
-        .parquet(raw_table)
-    )
-    loaded = (
-        spark.read.parquet(raw_table)
-        .join(F.broadcast(planned_days), "file_date", "left_semi")
-        .groupBy("file_date").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    )
-    result = planned_days.join(loaded, "file_date", "left").select(
-        "file_date", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")
-    )
-    for r in result.collect():
-        counts[r.file_date] = r.rows_loaded
-    finished = dt.datetime.now() if run_time is None else run_time
-    base_id = int(started.timestamp() * 1000)
-    ledger_rows = [
-        (base_id + i, f"ais-{d.isoformat()}.csv", started, finished, COMMITTED, n, n, None)
-        for i, (d, n) in enumerate(sorted(counts.items()))
+    plan = plan_incremental_load(listing, ledger, start, end).select("file_date")
+    days = [r.file_date for r in plan.collect()]  # at most one row per day of the range
+    if not days:
+        return spark.createDataFrame([], "file_date date, rows_loaded bigint")
+    planned = spark.createDataFrame([(d,) for d in days], "file_date date")
+    (daily_rows(feed, planned).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_date").parquet(raw_table))
+    loaded = {
+        r.file_date: r.n for r in
+        spark.read.parquet(raw_table).where(F.col("file_date").isin(days))
+        .groupBy("file_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    finished = run_time or dt.datetime.now()
+    base_id = int(started.timestamp() * 1000) * 100
+    entries = [
+        (base_id + i, f"ais-{d.isoformat()}.csv", started, finished, COMMITTED,
+         loaded.get(d, 0), loaded.get(d, 0), None)
+        for i, d in enumerate(sorted(days))
     ]
-    spark.createDataFrame(ledger_rows, ledger_schema()).write.mode("append").parquet(ledger_table)
-    return spark.createDataFrame(sorted(counts.items()), "file_date date, rows_loaded bigint")
+    spark.createDataFrame(entries, ledger_schema()).write.mode("append").parquet(ledger_table)
+    return spark.createDataFrame([(d, loaded.get(d, 0)) for d in sorted(days)],
+                                 "file_date date, rows_loaded bigint")
 
 
 # DuckDB statements of the planning results for 2025-05-01 to 2025-05-28, used by the tests.
@@ -151,3 +148,9 @@ WHERE file_date IS NOT NULL
 GROUP BY file_date
 HAVING count(*) FILTER (WHERE state = 'committed') = 0
 """
+INGESTED_DAYS_SQL = f"""
+SELECT p.file_date, count(r.source_file) AS rows_loaded
+FROM ({INCREMENTAL_PLAN_SQL}) p
+LEFT JOIN ais_reports r ON lower(r.source_file) = 'ais-' || strftime(p.file_date, '%Y-%m-%d') || '.csv'
+GROUP BY p.file_date
+"""

@@ -9,13 +9,15 @@ fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import audit, cleaning, clustering as ml, profiling, sampling, store as store_ops
 from seaway.operators import traffic
 from seaway.plans import clustering as cluster_job
-from seaway.plans import ingest, marts
+from seaway.plans import batch, ingest, marts
 from seaway.plans import store as store_plan
 from seaway.plans.workspace import run_folder
 from seaway.schema import DOUBLE_FIELDS, FEED_FIELDS, RAW_COLUMNS, REPORT_KEY, STORE_COLUMNS
@@ -53,6 +55,34 @@ def resume_interrupted_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest.resume_interrupted_ingest(read_table(spark, tables_dir, "ingest_ledger"))
 
 
+def ingest_new_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the uncommitted landed days of the feed's range into a fresh raw table.
+
+    The stored feed stands for the decoded landed files.  The ledger is copied
+    into the run folder first, so the load can append its committed rows.
+    """
+    out = run_folder(spark, "ingest")
+    ledger_table = f"{out}/ledger"
+    read_table(spark, tables_dir, "ingest_ledger").write.parquet(ledger_table)
+    return ingest.ingest_new_days(
+        spark, _raw(spark, tables_dir), read_table(spark, tables_dir, "landing_files"),
+        spark.read.parquet(ledger_table), f"{out}/raw", ledger_table, FEED_START, FEED_END,
+        dt.datetime.fromisoformat(STORE_RUN_TIME))
+
+
+def run_daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch over the stored tables; returns one row per step."""
+    return batch.run_daily_batch(
+        spark,
+        feed=_raw(spark, tables_dir),
+        listing=read_table(spark, tables_dir, "landing_files"),
+        ledger=read_table(spark, tables_dir, "ingest_ledger"),
+        store=_store(spark, tables_dir),
+        out_root=run_folder(spark, "daily_batch"),
+        start=FEED_START, end=FEED_END, run_time=STORE_RUN_TIME,
+    )
+
+
 # Typing, validation and cleaning of the raw feed
 
 def typed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

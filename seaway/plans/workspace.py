@@ -17,15 +17,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The session's checkpoint folder; a local session without one gets a temporary folder."""
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+        root = sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="seaway-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="seaway-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -36,18 +36,20 @@ def z_name(feature: str) -> str:
 
 
 def eligible_condition() -> Column:
-    """Complete and plausible movement: no NULL or NaN feature, all within range."""
-    ok = F.lit(True)
-    for c in MOVEMENT_FEATURES:
-        ok = ok & not_nan(c).isNotNull()
-    return F.coalesce(
-        ok
-        & F.col("sog").between(0.0, MAX_MOVEMENT_SOG)
+    """Complete and plausible movement: no NULL or NaN feature, all within range.
+
+    A plain conjunction of comparisons, so the NULL checks and ranges reach
+    the Parquet reader and skip row groups.
+    """
+    ok = (
+        F.col("sog").between(0.0, MAX_MOVEMENT_SOG)
         & F.col("cog").between(0.0, 360.0)
         & F.col("latitude").between(-90.0, 90.0)
-        & F.col("longitude").between(-180.0, 180.0),
-        F.lit(False),
+        & F.col("longitude").between(-180.0, 180.0)
     )
+    for c in MOVEMENT_FEATURES:
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
+    return ok
 
 
 def movement_columns() -> list[Column]:

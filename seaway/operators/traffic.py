@@ -96,7 +96,8 @@ def with_cell(df: DataFrame, digits: int = CELL_DIGITS) -> DataFrame:
 
 
 def _has_position(df: DataFrame) -> DataFrame:
-    return df.where(not_nan("latitude").isNotNull() & not_nan("longitude").isNotNull())
+    return df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                    & ~F.isnan("latitude") & ~F.isnan("longitude"))
 
 
 def geographic_traffic(df: DataFrame, exact: bool = False, digits: int = CELL_DIGITS) -> DataFrame:

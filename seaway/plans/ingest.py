@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaway.sources.feed import read_text_csv
 from seaway.sources.landing import daily_name_date, landed_daily_files
 
 COMMITTED = "committed"
@@ -71,16 +72,28 @@ def ledger_schema() -> str:
 
 
 def daily_rows(feed: DataFrame, planned: DataFrame) -> DataFrame:
-    """Feed rows of the planned days: rows whose file is the daily CSV of that date."""
-    named = feed.withColumn("file_date", daily_name_date("source_file")).where(
-        F.lower("source_file").endswith(".csv")
-    )
+    """Feed rows of the planned days: rows whose file is a daily file of that date."""
+    named = feed.withColumn("file_date", daily_name_date("source_file"))
     return named.join(F.broadcast(planned.select("file_date")), "file_date", "left_semi")
 
 
 def planned_paths(listing: DataFrame, planned: DataFrame) -> DataFrame:
-    """Landed entries (plain or compressed) of the planned days."""
-    return landed_daily_files(listing).join(F.broadcast(planned.select("file_date")), "file_date", "left_semi")
+    """One landed file per planned day: the plain CSV when landed (it splits), else the compressed one."""
+    candidates = landed_daily_files(listing).join(
+        F.broadcast(planned.select("file_date")), "file_date", "left_semi")
+    preference = F.struct(F.lower("file_name").endswith(".zst").alias("compressed"), F.col("path"))
+    return candidates.groupBy("file_date").agg(F.min(preference)["path"].alias("path"))
+
+
+def load_landed_days(spark: SparkSession, storage_root: str, listing: DataFrame, ledger: DataFrame,
+                     raw_table: str, ledger_table: str, start: str, end: str) -> DataFrame:
+    """Read the planned days' landed files (decoding compressed ones) in one scan and load them."""
+    plan = plan_incremental_load(listing, ledger, start, end).select("file_date")
+    paths = [f"{storage_root.rstrip('/')}/{r.path}" for r in planned_paths(listing, plan).collect()]
+    if not paths:
+        return spark.createDataFrame([], "file_date date, rows_loaded bigint")
+    feed = read_text_csv(spark, paths)
+    return ingest_new_days(spark, feed, listing, ledger, raw_table, ledger_table, start, end)
 
 
 def ingest_new_days(spark: SparkSession, feed: DataFrame, listing: DataFrame, ledger: DataFrame,

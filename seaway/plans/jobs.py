@@ -10,8 +10,9 @@ fresh folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import audit, cleaning, clustering as ml, profiling, sampling, store as store_ops
@@ -25,6 +26,8 @@ from seaway.sources import landing
 from seaway.sources.sinks import write_csv, write_parquet
 from seaway.sources.tables import read_table, spread
 
+log = logging.getLogger(__name__)
+
 # Date range and run time of the incremental jobs over the stored feed.
 FEED_START = "2025-05-01"
 FEED_END = "2025-05-28"
@@ -142,12 +145,19 @@ def publish_cleaned(spark: SparkSession, raw: DataFrame, out_root: str,
     """
     if raw.limit(1).count() == 0:
         raise ValueError("no raw reports to clean; the previous cleaned table is kept")
-    counted = raw.observe("feed", F.count(F.lit(1)).alias("rows_before"))
-    cleaned = cleaning.clean_reports(counted).observe("cleaned", F.count(F.lit(1)).alias("rows_after"))
+    before, after = Observation("feed"), Observation("cleaned")
+    counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
+    cleaned = cleaning.clean_reports(counted).observe(after, F.count(F.lit(1)).alias("rows"))
     write_parquet(cleaned, f"{out_root}/cleaned")
     if quarantine:
         write_parquet(cleaning.quarantine_rejected_reports(raw), f"{out_root}/quarantine")
-    return spark.read.parquet(f"{out_root}/cleaned")
+    written = spark.read.parquet(f"{out_root}/cleaned")
+    n_before, n_after = before.get["rows"], after.get["rows"]
+    log.info("cleaning kept %d of %d rows (%.2f%% removed)", n_after, n_before,
+             100.0 * (n_before - n_after) / n_before)
+    for r in audit.cleaning_audit_by_file(raw.select("source_file"), written).collect():
+        log.info("file %s: %d rows before, %d after", r.source_file, r.rows_before, r.rows_after)
+    return written
 
 
 def quarantine_rejected_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,8 +200,15 @@ def profile_reports_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.exact_text_profile(_raw(spark, tables_dir))
 
 
+def _report_layout(store: DataFrame) -> None:
+    log.info("cleaned table schema: %s", store.schema.simpleString())
+    log.info("non-empty scan partitions: %d", profiling.non_empty_partitions(store))
+
+
 def inspect_cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.inspect_table(read_table(spark, tables_dir, "position_store"))
+    store = read_table(spark, tables_dir, "position_store")
+    _report_layout(store)
+    return profiling.inspect_table(store)
 
 
 def null_columns_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +225,9 @@ def describe_measures_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.table_layout(spark, read_table(spark, tables_dir, "position_store"))
+    store = read_table(spark, tables_dir, "position_store")
+    _report_layout(store)
+    return profiling.table_layout(spark, store)
 
 
 def preview_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

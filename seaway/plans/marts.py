@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from seaway.plans.workspace import shared_root
 from seaway.sources.sinks import register_views, write_csv, write_single_parquet
 
 MART_NAMES = ("daily_traffic", "hourly_traffic", "vessel_summary", "geographic_traffic")
+PREVIEW_ROWS = 5
+
+log = logging.getLogger(__name__)
 
 
 def mart_order(name: str) -> list[Column]:
@@ -57,6 +61,9 @@ def build_traffic_marts(spark: SparkSession, cleaned: DataFrame, out_root: str,
         counts.append((name, stored.count()))
         if show:
             stored.show(20, truncate=False)
+        else:
+            log.info("%s: %d rows; first rows %s", name, counts[-1][1],
+                     [tuple(r) for r in stored.limit(PREVIEW_ROWS).collect()])
     register_views(spark, published)
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 

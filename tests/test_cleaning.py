@@ -149,3 +149,10 @@ def test_clean_job_fails_on_empty_feed(spark, tmp_path):
     except ValueError:
         return
     raise AssertionError("an empty feed must fail")
+
+
+def test_cleaning_does_not_depend_on_partitioning(spark, tables_tiny):
+    raw = read_table(spark, tables_tiny, "ais_reports").select(*RAW_COLUMNS)
+    a = cleaning.clean_reports(raw)
+    b = cleaning.clean_reports(raw.repartition(13, "vessel_name"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

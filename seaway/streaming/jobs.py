@@ -1,5 +1,8 @@
 """Streaming jobs: raw landing, cleaning, the daily mart, hourly cells and latest positions.
 
+Inside ``foreachBatch`` the micro-batch's rows (one file's changed keys) are
+persisted while they are merged, so the stateful part of the batch runs once.
+
 Each ``start_*`` function starts a query over a landing folder and returns the
 ``StreamingQuery``.  With ``available_now`` the query processes what has
 landed and stops, the usual mode for scheduled runs; without it the query runs
@@ -65,8 +68,7 @@ def read_daily_mart(spark: SparkSession, mart_table: str) -> DataFrame:
             .select("date", "total_records", "unique_vessels", "avg_speed_knots").orderBy("date"))
 
 
-def refresh_daily_mart(spark: SparkSession, cleaned_table: str, mart_table: str, days: list,
-                       staging: str) -> None:
+def refresh_daily_mart(spark: SparkSession, cleaned_table: str, mart_table: str, days: list) -> None:
     """Recompute the daily mart rows of ``days`` from the cleaned table and replace them."""
     days = [d for d in days if d is not None]
     if not days:
@@ -74,7 +76,7 @@ def refresh_daily_mart(spark: SparkSession, cleaned_table: str, mart_table: str,
     cleaned = read_partitioned(spark, cleaned_table, cleaned_table_schema()).where(
         F.col(DAY_PARTITION).isin(days))
     rows = daily_traffic(cleaned, exact=True)
-    upsert_partitions(spark, rows, mart_table, daily_mart_schema(), ["date"], "date", staging)
+    upsert_partitions(spark, rows, mart_table, daily_mart_schema(), ["date"], "date")
 
 
 def start_clean_stream(spark: SparkSession, landing: str, cleaned_table: str, checkpoint: str,
@@ -94,12 +96,14 @@ def start_clean_stream(spark: SparkSession, landing: str, cleaned_table: str, ch
     survivors = first_per_group(validated, REPORT_KEY, order)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(DAY_PARTITION, report_day())
-        days = upsert_partitions(spark, rows, cleaned_table, cleaned_table_schema(), REPORT_KEY,
-                                 DAY_PARTITION, f"{checkpoint}/staging/cleaned-{batch_id}")
+        rows = batch.withColumn(DAY_PARTITION, report_day()).persist()
+        try:
+            days = upsert_partitions(spark, rows, cleaned_table, cleaned_table_schema(), REPORT_KEY,
+                                     DAY_PARTITION)
+        finally:
+            rows.unpersist()
         if daily_mart:
-            refresh_daily_mart(spark, cleaned_table, daily_mart, days,
-                               f"{checkpoint}/staging/daily-{batch_id}")
+            refresh_daily_mart(spark, cleaned_table, daily_mart, days)
 
     writer = (survivors.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -138,10 +142,12 @@ def start_cell_hourly_stream(spark: SparkSession, landing: str, table: str, chec
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_day", F.to_date("window_start"))
-        upsert_partitions(spark, rows, table, cell_hourly_schema(),
-                          ["window_start", "latitude_zone", "longitude_zone"], "window_day",
-                          f"{checkpoint}/staging/cells-{batch_id}")
+        rows = batch.withColumn("window_day", F.to_date("window_start")).persist()
+        try:
+            upsert_partitions(spark, rows, table, cell_hourly_schema(),
+                              ["window_start", "latitude_zone", "longitude_zone"], "window_day")
+        finally:
+            rows.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now).start()
@@ -179,8 +185,11 @@ def start_latest_position_stream(spark: SparkSession, landing: str, table: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("bucket", F.pmod(F.xxhash64("mmsi"), F.lit(VESSEL_BUCKETS)).cast("int"))
-        upsert_partitions(spark, rows, table, latest_position_schema(), ["mmsi"], "bucket",
-                          f"{checkpoint}/staging/latest-{batch_id}")
+        rows = rows.persist()
+        try:
+            upsert_partitions(spark, rows, table, latest_position_schema(), ["mmsi"], "bucket")
+        finally:
+            rows.unpersist()
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now).start()

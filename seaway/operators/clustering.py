@@ -35,21 +35,46 @@ def z_name(feature: str) -> str:
     return f"{feature}_z"
 
 
-def eligible_condition() -> Column:
-    """Complete and plausible movement: no NULL or NaN feature, all within range.
+def complete_condition(cols: Sequence[str] = MOVEMENT_FEATURES) -> Column:
+    """No NULL or NaN in any of ``cols``."""
+    ok = F.lit(True)
+    for c in cols:
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
+    return ok
 
-    A plain conjunction of comparisons, so the NULL checks and ranges reach
-    the Parquet reader and skip row groups.
-    """
-    ok = (
-        F.col("sog").between(0.0, MAX_MOVEMENT_SOG)
+
+def plausible_condition(max_sog: float = MAX_MOVEMENT_SOG) -> Column:
+    """Speed in [0, max_sog], course in [0, 360] and a valid position, bounds included."""
+    return (
+        F.col("sog").between(0.0, max_sog)
         & F.col("cog").between(0.0, 360.0)
         & F.col("latitude").between(-90.0, 90.0)
         & F.col("longitude").between(-180.0, 180.0)
     )
-    for c in MOVEMENT_FEATURES:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
-    return ok
+
+
+def eligible_condition() -> Column:
+    """Complete and plausible movement.
+
+    A plain conjunction of comparisons, so the NULL checks and ranges reach
+    the Parquet reader and skip row groups.
+    """
+    return plausible_condition() & complete_condition()
+
+
+def select_movement(df: DataFrame) -> DataFrame:
+    """The movement columns: mmsi, timestamp (the parsed report time) and the four features."""
+    return df.select(*movement_columns())
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str] = MOVEMENT_FEATURES) -> DataFrame:
+    """Rows with no NULL or NaN feature; a NULL timestamp is kept."""
+    return df.where(complete_condition(cols))
+
+
+def filter_plausible_movement(df: DataFrame, max_sog: float = MAX_MOVEMENT_SOG) -> DataFrame:
+    """Rows whose speed, course and position are plausible for clustering."""
+    return df.where(plausible_condition(max_sog))
 
 
 def movement_columns() -> list[Column]:
@@ -60,7 +85,15 @@ def movement_columns() -> list[Column]:
 
 def ml_eligible_reports(store: DataFrame) -> DataFrame:
     """Movement columns of the cleaned rows fit for clustering; NULL times are kept."""
-    return store.where(eligible_condition()).select(*movement_columns())
+    return select_movement(filter_plausible_movement(drop_incomplete(store)))
+
+
+def assemble_features(df: DataFrame, cols: Sequence[str] = MOVEMENT_FEATURES,
+                      output: str = "features") -> DataFrame:
+    """Pack feature columns into one ML vector column, skipping rows with a missing value."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="skip").transform(df)
 
 
 def training_reports(store: DataFrame, fraction: float = SAMPLE_FRACTION,
@@ -213,13 +246,11 @@ def fit_kmeans(train_z: DataFrame, k: int = K, seed: int = KMEANS_SEED,
     Raises ValueError when the training set has fewer than ``k`` distinct points.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
 
     zc = [z_name(c) for c in MOVEMENT_FEATURES]
     if not distinct_points_at_least(train_z, zc, k):
         raise ValueError(f"training set has fewer than {k} distinct points; cannot fit {k} clusters")
-    vectors = VectorAssembler(inputCols=zc, outputCol="features").transform(train_z.select(*zc))
-    vectors = vectors.select("features").persist()
+    vectors = assemble_features(train_z.select(*zc), zc).select("features").persist()
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
                        distanceMeasure="euclidean", featuresCol="features").fit(vectors)

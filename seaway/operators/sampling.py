@@ -39,3 +39,11 @@ def random_sample(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int =
 KEYED_STORE_SAMPLE_SQL = (
     f"SELECT {_sql.STORE_COLUMNS_SQL} FROM position_store WHERE {_sql.KEYED_SAMPLE_CONDITION_SQL}"
 )
+
+
+def sample_rows(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED,
+                keys: Sequence[str] | None = None) -> DataFrame:
+    """A ``fraction`` sample: keyed (repeatable anywhere) when ``keys`` are given, else Bernoulli."""
+    if keys:
+        return keyed_sample(df, keys, fraction, seed)
+    return random_sample(df, fraction, seed)

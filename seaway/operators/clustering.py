@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.functions import reference_sql as _sql
-from seaway.functions.parsing import not_nan
 from seaway.operators.sampling import SAMPLE_FRACTION, SAMPLE_KEYS, SAMPLE_SEED, keyed_sample
 from seaway.schema import MOVEMENT_FEATURES
 
@@ -187,7 +186,7 @@ def cluster_profiles(labelled: DataFrame, label: str = "vessel_cluster") -> Data
     )
 
 
-def silhouette(spark: SparkSession, z: DataFrame, label: str = "vessel_cluster") -> DataFrame:
+def silhouette(z: DataFrame, label: str = "vessel_cluster") -> DataFrame:
     """Mean silhouette with squared Euclidean distance, computed exactly without pairs.
 
     For squared Euclidean distance the summed distance from a point x to a

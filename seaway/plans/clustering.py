@@ -48,7 +48,7 @@ def cluster_reports_kmeans(spark: SparkSession, store: DataFrame, out_root: str,
     train, train_z, scaling, centres = fit_model(store, k)
     try:
         labelled_train = train_z.withColumn("vessel_cluster", ml.nearest_centre(centres))
-        quality = ml.silhouette(spark, labelled_train).first()
+        quality = ml.silhouette(labelled_train).first()
         log.info("silhouette %s over %s training rows", quality["silhouette"], quality["points"])
         for r in ml.cluster_counts(labelled_train, name="observations").orderBy("vessel_cluster").collect():
             log.info("training cluster %s: %s rows", r["vessel_cluster"], r["observations"])

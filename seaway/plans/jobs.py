@@ -365,7 +365,7 @@ def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silhouette_fixed_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ml.silhouette(spark, _labelled_training(spark, tables_dir))
+    return ml.silhouette(_labelled_training(spark, tables_dir))
 
 
 # Store maintenance

@@ -88,7 +88,7 @@ def test_silhouette_matches_brute_force(spark):
     points = [(c, 0 if c[0] < 1 else 1) for c in coords] + [((10.0, 10.0, 10.0, 10.0), 2)]
     df = spark.createDataFrame([(*c, lab) for c, lab in points],
                                ", ".join(f"{z} double" for z in Z) + ", vessel_cluster long")
-    got = ml.silhouette(spark, df).first()
+    got = ml.silhouette(df).first()
     assert got.points == len(points)
     assert abs(got.silhouette - brute_silhouette(points)) < 1e-9
 
@@ -96,7 +96,7 @@ def test_silhouette_matches_brute_force(spark):
 def test_single_cluster_silhouette_is_null(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0, 1), (1.0, 0.0, 0.0, 0.0, 1)],
                                ", ".join(f"{z} double" for z in Z) + ", vessel_cluster long")
-    assert ml.silhouette(spark, df).first().silhouette is None
+    assert ml.silhouette(df).first().silhouette is None
 
 
 def test_stored_model_scoring_counts(spark, tables_sf001):

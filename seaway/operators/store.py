@@ -31,7 +31,7 @@ def upsert_reports(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     """
     store = store.select(*STORE_COLUMNS)
     new_rows = new_rows.select(*STORE_COLUMNS)
-    keys = new_rows.select(*REPORT_KEY).distinct().alias("k")
+    keys = new_rows.select(*REPORT_KEY).alias("k")
     kept = store.alias("s").join(keys, _key_match(store.alias("s"), keys), "left_anti")
     return kept.select(*STORE_COLUMNS).unionByName(new_rows)
 

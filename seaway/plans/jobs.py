@@ -45,16 +45,19 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Loading and planning
 
 def select_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily CSV files to read from the landing listing: plain CSVs directly in the folder, any case."""
     return landing.select_report_files(read_table(spark, tables_dir, "landing_files"))
 
 
 def plan_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days in the feed's range whose file has landed but never committed a load."""
     return ingest.plan_incremental_load(
         read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "ingest_ledger"),
         FEED_START, FEED_END)
 
 
 def resume_interrupted_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose every load attempt failed or stopped, with their latest attempt, for a restart."""
     return ingest.resume_interrupted_ingest(read_table(spark, tables_dir, "ingest_ledger"))
 
 
@@ -89,41 +92,50 @@ def run_daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Typing, validation and cleaning of the raw feed
 
 def typed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed with measurements as doubles and codes as ints, unreadable text as NULL."""
     return cleaning.typed_reports(_raw(spark, tables_dir))
 
 
 def parse_report_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report times parsed beside their text; rows with unreadable times are kept."""
     raw = _raw(spark, tables_dir).select("mmsi", "base_date_time", "source_file")
     return cleaning.with_report_time(raw)
 
 
 def filter_valid_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with a readable position inside the degree ranges."""
     return cleaning.filter_valid_position(_raw(spark, tables_dir))
 
 
 def filter_valid_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose speed is missing or below the not-available code."""
     return cleaning.filter_valid_speed(_raw(spark, tables_dir))
 
 
 def filter_valid_mmsi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose vessel identifier has nine characters."""
     return cleaning.filter_valid_mmsi(_raw(spark, tables_dir))
 
 
 def fill_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report's navigation status, -1 where it is missing or unreadable."""
     raw = _raw(spark, tables_dir).select("mmsi", "base_date_time", "source_file", "status")
     return cleaning.fill_status(raw)
 
 
 def normalize_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessel names and call signs upper-cased and trimmed."""
     raw = _raw(spark, tables_dir).select("mmsi", "base_date_time", "source_file", "vessel_name", "call_sign")
     return cleaning.normalize_identity(raw)
 
 
 def dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored reports with re-delivered copies removed: one per vessel and report time."""
     return cleaning.dedupe_reports(_store(spark, tables_dir))
 
 
 def dedupe_reports_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw reports, one per vessel, report time and file, as a per-file load keeps them."""
     return cleaning.dedupe_reports_per_file(_raw(spark, tables_dir))
 
 
@@ -168,35 +180,42 @@ def quarantine_rejected_reports(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def rejection_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw rows per file and first failed rule, to find files with bad data."""
     return audit.rejection_reasons_by_file(_raw(spark, tables_dir))
 
 
 def cleaning_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before and after cleaning per daily file."""
     raw = _raw(spark, tables_dir)
     return audit.cleaning_audit_by_file(raw, cleaning.clean_reports(raw))
 
 
 def cleaning_audit_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before and after cleaning in total, with the share removed."""
     raw = _raw(spark, tables_dir)
     return audit.cleaning_audit_total(raw, cleaning.clean_reports(raw))
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report keys held by several stored rows, and whether those copies disagree."""
     return audit.duplicate_key_report(_store(spark, tables_dir))
 
 
 def late_reports_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reports each daily file delivers late, and how late."""
     return audit.late_reports_by_file(_raw(spark, tables_dir))
 
 
 # Profiles
 
 def profile_raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, missing values and estimated distinct values per column of the typed feed."""
     typed = cleaning.typed_reports(_raw(spark, tables_dir))
     return profiling.profile_table(typed, FEED_FIELDS)
 
 
 def profile_reports_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact NULL and distinct counts per column of the raw text feed."""
     return profiling.exact_text_profile(_raw(spark, tables_dir))
 
 
@@ -206,31 +225,37 @@ def _report_layout(store: DataFrame) -> None:
 
 
 def inspect_cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store column's type, exact NULL count and exact distinct count."""
     store = read_table(spark, tables_dir, "position_store")
     _report_layout(store)
     return profiling.inspect_table(store)
 
 
 def null_columns_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the store that hold NULLs, with exact counts."""
     return profiling.columns_with_nulls(read_table(spark, tables_dir, "position_store"))
 
 
 def describe_sampled_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of the eight measurements on the keyed 1% sample of the feed."""
     typed = cleaning.typed_reports(_raw(spark, tables_dir))
     return profiling.describe_measures(sampling.keyed_sample(typed), DOUBLE_FIELDS)
 
 
 def describe_measures_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of the eight measurements over the whole feed."""
     return profiling.describe_measures(cleaning.typed_reports(_raw(spark, tables_dir)), DOUBLE_FIELDS)
 
 
 def table_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store's column order, names, types and nullability."""
     store = read_table(spark, tables_dir, "position_store")
     _report_layout(store)
     return profiling.table_layout(spark, store)
 
 
 def preview_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten stored reports in key order, for a quick look."""
     return profiling.preview(
         _store(spark, tables_dir), 10,
         ["mmsi", "base_date_time", "longitude", "latitude", "sog", "source_file"],
@@ -240,61 +265,75 @@ def preview_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Samples
 
 def sample_reports_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed 1% sample of the store: the same rows whatever the partitioning or run."""
     return sampling.keyed_sample(_store(spark, tables_dir))
 
 
 def sample_reports_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded Bernoulli 1% sample of the store."""
     return sampling.random_sample(_store(spark, tables_dir))
 
 
 # Traffic marts
 
 def daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, estimated vessels and mean speed per report date."""
     return traffic.daily_traffic(_store(spark, tables_dir))
 
 
 def daily_traffic_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, exact vessels and mean speed per report date."""
     return traffic.daily_traffic(_store(spark, tables_dir), exact=True)
 
 
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, estimated vessels and mean speed per hour of day, pooled over days."""
     return traffic.hourly_traffic(_store(spark, tables_dir))
 
 
 def hourly_traffic_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, exact vessels and mean speed per hour of day, pooled over days."""
     return traffic.hourly_traffic(_store(spark, tables_dir), exact=True)
 
 
 def vessel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vessel: reports, mean and top speed, mean position."""
     return traffic.vessel_summary(_store(spark, tables_dir))
 
 
 def top_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vessels with most reports, as stored in the vessel mart."""
     return traffic.top_vessels(_store(spark, tables_dir))
 
 
 def geographic_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, estimated vessels and mean speed per 0.1-degree map cell, busiest first."""
     return traffic.geographic_traffic(_store(spark, tables_dir))
 
 
 def geographic_traffic_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, exact vessels and mean speed per 0.1-degree map cell, busiest first."""
     return traffic.geographic_traffic(_store(spark, tables_dir), exact=True)
 
 
 def busiest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 busiest 0.1-degree map cells."""
     return traffic.busiest_cells(_store(spark, tables_dir))
 
 
 def vessel_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vessel and report date: reports, mean and top speed."""
     return traffic.vessel_daily_activity(_store(spark, tables_dir))
 
 
 def build_traffic_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, write and register the four marts; one row per mart with its row count."""
     out = run_folder(spark, "traffic_marts")
     return marts.build_traffic_marts(spark, _store(spark, tables_dir), out)
 
 
 def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the marts and export each as one header CSV; one row per exported mart."""
     out = run_folder(spark, "mart_exports")
     marts.build_traffic_marts(spark, _store(spark, tables_dir), f"{out}/analytics")
     return marts.export_marts(spark, f"{out}/analytics", f"{out}/exports")
@@ -303,10 +342,12 @@ def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Clustering
 
 def ml_eligible_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement columns of stored reports complete and plausible enough to cluster."""
     return ml.ml_eligible_reports(_store(spark, tables_dir))
 
 
 def fit_feature_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and deviation of the four features on the keyed 1% training sample."""
     return ml.fit_feature_scaling(ml.training_reports(_store(spark, tables_dir)))
 
 
@@ -317,21 +358,25 @@ def _stored_model(spark: SparkSession, tables_dir: str):
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible reports' features standardised with the stored scaling."""
     scaling = ml.load_scaling(read_table(spark, tables_dir, "feature_scaling"))
     eligible = ml.ml_eligible_reports(_store(spark, tables_dir))
     return ml.standardize_features(eligible, scaling, ["mmsi", "timestamp"])
 
 
 def fit_kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four K-Means centres fitted on the standardised training sample, with their sizes."""
     return cluster_job.fit_kmeans_centres(spark, _store(spark, tables_dir))
 
 
 def cluster_reports_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit K-Means on the training sample and label every eligible report."""
     out = run_folder(spark, "kmeans")
     return cluster_job.cluster_reports_kmeans(spark, _store(spark, tables_dir), out)
 
 
 def score_reports_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every eligible report labelled with its nearest stored centre, written as Parquet."""
     scaling, centres = _stored_model(spark, tables_dir)
     scored = ml.score_reports(ml.ml_eligible_reports(_store(spark, tables_dir)), scaling, centres)
     out = run_folder(spark, "scored_reports")
@@ -340,6 +385,7 @@ def score_reports_stored_model(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports per stored cluster over all eligible reports, written as a header CSV."""
     scaling, centres = _stored_model(spark, tables_dir)
     scored = ml.score_reports(ml.ml_eligible_reports(_store(spark, tables_dir)), scaling, centres)
     summary = ml.cluster_counts(scored)
@@ -356,15 +402,18 @@ def _labelled_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training-sample reports per stored cluster."""
     labelled = _labelled_training(spark, tables_dir)
     return ml.cluster_counts(labelled, name="observations").orderBy("vessel_cluster")
 
 
 def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed, course and position per stored cluster on the training sample."""
     return ml.cluster_profiles(_labelled_training(spark, tables_dir))
 
 
 def silhouette_fixed_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean silhouette of the training sample labelled by the stored centres."""
     return ml.silhouette(_labelled_training(spark, tables_dir))
 
 
@@ -375,6 +424,10 @@ def _new_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_store_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge newly cleaned reports into the store by key, new rows replacing stored ones.
+
+    The merged table is written to a new folder in one commit and read back.
+    """
     merged = store_ops.upsert_reports(_store(spark, tables_dir), _new_store_rows(spark, tables_dir))
     out = run_folder(spark, "store_upsert")
     write_parquet(merged, out)

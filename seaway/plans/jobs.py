@@ -173,10 +173,10 @@ def publish_cleaned(spark: SparkSession, raw: DataFrame, out_root: str,
 
 
 def quarantine_rejected_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the rejected raw rows as their own table and return them as written."""
-    out = run_folder(spark, "quarantine")
-    write_parquet(cleaning.quarantine_rejected_reports(_raw(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    """Clean the feed, write the rejected raw rows as their own table beside it, return them."""
+    out = run_folder(spark, "clean_reports")
+    publish_cleaned(spark, _raw(spark, tables_dir), out, quarantine=True)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def rejection_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from seaway.operators.cleaning import validated_reports
 from seaway.operators.traffic import daily_traffic, report_day, with_cell
 from seaway.schema import CLEANED_COLUMNS, REPORT_KEY, cleaned_schema
 from seaway.streaming.sources import as_event_time, as_wall_clock, epoch_ntz, report_file_stream
-from seaway.streaming.tables import read_partitioned, upsert_partitions
+from seaway.streaming.tables import merge_survivors, read_partitioned, upsert_partitions
 
 # Reports more than this much older than the newest counted report are dropped.
 LATE_LIMIT = "24 hours"
@@ -81,32 +81,46 @@ def refresh_daily_mart(spark: SparkSession, cleaned_table: str, mart_table: str,
 
 def start_clean_stream(spark: SparkSession, landing: str, cleaned_table: str, checkpoint: str,
                        fmt: str = "csv", daily_mart: str | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, state: str = "checkpoint") -> StreamingQuery:
     """Clean arriving files and keep the cleaned table de-duplicated across all files.
 
-    A streaming aggregation keeps, per report key, the survivor of every copy
-    seen so far (the same choice ``clean_reports`` makes), with its state in
-    the checkpoint.  Each micro-batch emits only the keys it changed; those
-    replace their rows in the cleaned table, which is partitioned by report
-    day, so only the days a file touches are rewritten.  With ``daily_mart``
-    the mart rows of those days are recomputed after each file.
+    Every copy of a report key shares its report time, hence its report day,
+    and the cleaned table is partitioned by that day, so only the days a file
+    touches are rewritten.  The survivor is the one ``clean_reports`` picks.
+
+    With ``state="checkpoint"`` a streaming aggregation keeps each key's
+    survivor in the checkpoint's state store; each micro-batch emits only the
+    keys it changed and those replace their rows.  With ``state="table"`` no
+    state store is used: each file's rows are merged into the touched day
+    partitions and reduced to one survivor per key there, so memory does not
+    grow with the number of keys (at the price of rereading touched days).
+    With ``daily_mart`` the mart rows of the touched days are recomputed after
+    each file.
     """
     validated = validated_reports(report_file_stream(spark, landing, fmt))
     order = [c for c in CLEANED_COLUMNS if c not in REPORT_KEY]
-    survivors = first_per_group(validated, REPORT_KEY, order)
+    if state not in ("checkpoint", "table"):
+        raise ValueError("state must be 'checkpoint' or 'table'")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(DAY_PARTITION, report_day()).persist()
         try:
-            days = upsert_partitions(spark, rows, cleaned_table, cleaned_table_schema(), REPORT_KEY,
-                                     DAY_PARTITION)
+            if state == "table":
+                days = merge_survivors(spark, rows, cleaned_table, cleaned_table_schema(), REPORT_KEY,
+                                       DAY_PARTITION, order)
+            else:
+                days = upsert_partitions(spark, rows, cleaned_table, cleaned_table_schema(), REPORT_KEY,
+                                         DAY_PARTITION)
         finally:
             rows.unpersist()
         if daily_mart:
             refresh_daily_mart(spark, cleaned_table, daily_mart, days)
 
-    writer = (survivors.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(merge))
+    if state == "table":
+        writer = validated.writeStream.outputMode("append")
+    else:
+        writer = first_per_group(validated, REPORT_KEY, order).writeStream.outputMode("update")
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now).start()
 
 

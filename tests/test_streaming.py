@@ -82,6 +82,15 @@ def test_streaming_clean_equals_batch(spark, tmp_path):
     assert same(mart, traffic.daily_traffic(batch, exact=True))
 
 
+def test_table_state_clean_equals_batch(spark, tmp_path):
+    out = land(spark, tmp_path, lambda l, o, c: S.start_clean_stream(
+        spark, l, f"{o}/cleaned", c, fmt="parquet", daily_mart=f"{o}/daily", available_now=False,
+        state="table"))
+    batch = cleaning.clean_reports(all_raw(spark))
+    assert same(S.read_cleaned(spark, f"{out}/cleaned"), batch.select(*CLEANED_COLUMNS))
+    assert same(S.read_daily_mart(spark, f"{out}/daily"), traffic.daily_traffic(batch, exact=True))
+
+
 def test_latest_position_never_goes_back(spark, tmp_path):
     out = land(spark, tmp_path, lambda l, o, c: S.start_latest_position_stream(
         spark, l, o, c, fmt="parquet", available_now=False))

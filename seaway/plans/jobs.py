@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import audit, cleaning, clustering as ml, profiling, sampling, store as store_ops
-from seaway.operators import traffic
+from seaway.operators import tracks, traffic
 from seaway.plans import clustering as cluster_job
 from seaway.plans import batch, ingest, marts
 from seaway.plans import store as store_plan
@@ -445,3 +445,8 @@ def rebuild_store_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw feed and summarise it by report date, with exact vessel counts."""
     return traffic.daily_traffic(cleaning.clean_reports(_raw(spark, tables_dir)), exact=True)
+
+
+def vessel_track_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of an hour or more with no report from a vessel, with the positions either side."""
+    return tracks.vessel_track_gaps(_store(spark, tables_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seaway.functions import reference_sql as _sql
@@ -265,6 +265,19 @@ def centres_frame(spark: SparkSession, centres: Centres) -> DataFrame:
     return spark.createDataFrame(rows, "cluster_id int, longitude double, latitude double, sog double, cog double")
 
 
+
+def cluster_daily_mix(labelled: DataFrame, label: str = "vessel_cluster") -> DataFrame:
+    """Per report date and cluster: reports and their share of the date's labelled reports.
+
+    Reports without a time have no date and are left out.  The share is a
+    window over the small per-date aggregate, not over the reports.
+    """
+    counts = (labelled.where(F.col("timestamp").isNotNull())
+              .groupBy(F.to_date("timestamp").alias("date"), label)
+              .agg(F.count(F.lit(1)).alias("reports")))
+    per_date = Window.partitionBy("date")
+    return counts.withColumn("share", F.col("reports") / F.sum("reports").over(per_date))
+
 # DuckDB statements of the clustering results over stored models, used by the tests.
 ELIGIBLE_CONDITION_SQL = (
     "longitude IS NOT NULL AND latitude IS NOT NULL AND sog IS NOT NULL AND cog IS NOT NULL "
@@ -345,3 +358,8 @@ SELECT count(*) AS points,
                 ELSE (b - a) / greatest(a, b) END) END AS silhouette
 FROM s
 """
+CLUSTER_DAILY_MIX_SQL = (
+    "SELECT date, vessel_cluster, reports, reports / sum(reports) OVER (PARTITION BY date) AS share FROM ("
+    "SELECT CAST(timestamp AS DATE) AS date, vessel_cluster, count(*) AS reports "
+    f"FROM ({STORED_MODEL_LABELS_SQL}) l WHERE timestamp IS NOT NULL GROUP BY 1, 2) c"
+)

@@ -450,3 +450,15 @@ def feed_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vessel_track_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of an hour or more with no report from a vessel, with the positions either side."""
     return tracks.vessel_track_gaps(_store(spark, tables_dir))
+
+
+def implied_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive reports of a vessel too far apart for the time between them (over 50 knots)."""
+    return tracks.implied_speed_outliers(_store(spark, tables_dir))
+
+
+def cluster_daily_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each stored movement cluster among the labelled reports of every report date."""
+    scaling, centres = _stored_model(spark, tables_dir)
+    scored = ml.score_reports(ml.ml_eligible_reports(_store(spark, tables_dir)), scaling, centres)
+    return ml.cluster_daily_mix(scored)

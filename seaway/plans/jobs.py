@@ -462,3 +462,8 @@ def cluster_daily_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaling, centres = _stored_model(spark, tables_dir)
     scored = ml.score_reports(ml.ml_eligible_reports(_store(spark, tables_dir)), scaling, centres)
     return ml.cluster_daily_mix(scored)
+
+
+def port_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches where a vessel stayed stationary in one map cell: start, end, reports, minutes."""
+    return tracks.port_dwell_times(_store(spark, tables_dir))

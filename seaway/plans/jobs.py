@@ -152,8 +152,9 @@ def publish_cleaned(spark: SparkSession, raw: DataFrame, out_root: str,
 
     An empty feed is an error, so an old cleaned table is never silently
     replaced by nothing.  Row totals before and after are observed during the
-    write itself, with no extra pass.  With ``quarantine`` the rejected rows
-    are written beside the cleaned table.
+    write itself, with no extra pass, and logged; ``cleaning_audit_by_file``
+    breaks them down per file.  With ``quarantine`` the rejected rows are
+    written beside the cleaned table.
     """
     if raw.limit(1).count() == 0:
         raise ValueError("no raw reports to clean; the previous cleaned table is kept")
@@ -167,8 +168,6 @@ def publish_cleaned(spark: SparkSession, raw: DataFrame, out_root: str,
     n_before, n_after = before.get["rows"], after.get["rows"]
     log.info("cleaning kept %d of %d rows (%.2f%% removed)", n_after, n_before,
              100.0 * (n_before - n_after) / n_before)
-    for r in audit.cleaning_audit_by_file(raw.select("source_file"), written).collect():
-        log.info("file %s: %d rows before, %d after", r.source_file, r.rows_before, r.rows_after)
     return written
 
 

@@ -58,3 +58,12 @@ def test_cleaning_shuffles_once(spark, tables_tiny):
 def test_marts_combine_before_the_shuffle(spark, tables_tiny):
     text = plan_text(jobs.vessel_summary(spark, tables_tiny))
     assert "partial_count" in text and "partial_avg" in text
+
+
+@pytest.mark.parametrize("name", PLAIN_JOBS + ["vessel_track_gaps", "implied_speed_outliers", "port_dwell_times",
+                                               "upsert_store_reports", "score_reports_stored_model",
+                                               "cluster_daily_mix"])
+def test_no_pairwise_joins(spark, tables_tiny, name):
+    text = plan_text(getattr(jobs, name)(spark, tables_tiny))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in text, (name, node)

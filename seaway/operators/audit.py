@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seaway.functions.parsing import file_date, report_date, report_time
-from seaway.functions.reference_sql import CLEANED_REPORTS_SQL as _CLEANED
-from seaway.functions.reference_sql import REPORT_TIME_SQL as _TS
+from seaway.functions.duckdb_sql import CLEANED_REPORTS_SQL as _CLEANED
+from seaway.functions.duckdb_sql import REPORT_TIME_SQL as _TS
 from seaway.operators.cleaning import REJECTED_REPORTS_SQL as _REJECTED
 from seaway.operators.cleaning import quarantine_rejected_reports
 from seaway.schema import REPORT_KEY

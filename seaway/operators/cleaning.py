@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaway.functions import reference_sql as _sql
+from seaway.functions import duckdb_sql as _sql
 from seaway.functions.ordering import first_per_group
 from seaway.functions.parsing import report_time, to_double, to_int
 from seaway.schema import (

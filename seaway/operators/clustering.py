@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seaway.functions import reference_sql as _sql
+from seaway.functions import duckdb_sql as _sql
 from seaway.operators.sampling import SAMPLE_FRACTION, SAMPLE_KEYS, SAMPLE_SEED, keyed_sample
 from seaway.schema import MOVEMENT_FEATURES
 

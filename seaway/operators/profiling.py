@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seaway.functions import reference_sql as _sql
+from seaway.functions import duckdb_sql as _sql
 from seaway.functions.parsing import missing, not_nan
 from seaway.schema import DOUBLE_FIELDS, RAW_COLUMNS, STORE_COLUMNS, field_type
 

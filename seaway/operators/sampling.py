@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from seaway.functions import reference_sql as _sql
+from seaway.functions import duckdb_sql as _sql
 from seaway.functions.hashing import in_keyed_sample
 
 SAMPLE_SEED = 42

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaway.functions import reference_sql as _sql
+from seaway.functions import duckdb_sql as _sql
 from seaway.schema import REPORT_KEY, STORE_COLUMNS
 
 # Report dates of one batch span a few days; above this many a broadcast is not used.

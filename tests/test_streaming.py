@@ -111,3 +111,22 @@ def test_late_reports_dropped_by_watermark(spark, tmp_path):
     # 2025-05-01 is dropped and its 20:00 report of 2025-05-02 counts.
     assert "2025-05-01 13:00:00" not in hours and hours["2025-05-02 20:00:00"] == 1
     assert got.agg(F.sum("reports")).first()[0] == 8
+
+
+def test_scheduled_runs_over_csv_files(spark, tmp_path):
+    from .test_sources import HEADER, line
+    # Made-up daily CSV files landing between scheduled runs.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, ck = str(tmp_path / "raw"), str(tmp_path / "ck")
+    files = [("ais-2025-05-01.csv", ["366000001", "366000002"]), ("AIS-2025-05-02.CSV", ["366000003"])]
+    for name, ids in files:
+        (landing / name).write_text(HEADER + "\n" + "\n".join(line(i) for i in ids) + "\n")
+        S.start_raw_ingest(spark, str(landing), out, ck).awaitTermination()
+    S.start_raw_ingest(spark, str(landing), out, ck).awaitTermination()
+    got = sorted((r.mmsi, r.source_file) for r in spark.read.parquet(out).collect())
+    assert got == [("366000001", "ais-2025-05-01.csv"), ("366000002", "ais-2025-05-01.csv"),
+                   ("366000003", "AIS-2025-05-02.CSV")]
+    cleaned_out = str(tmp_path / "cleaned")
+    S.start_clean_stream(spark, str(landing), cleaned_out, str(tmp_path / "ck2")).awaitTermination()
+    assert S.read_cleaned(spark, cleaned_out).count() == 3

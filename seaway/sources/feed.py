@@ -24,8 +24,10 @@ CSV_GLOB = "*.[cC][sS][vV]"
 def read_text_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Header CSV files with every field as text; empty cells are NULL.
 
-    Columns are bound by header name, so a reordered header reads correctly;
-    a field missing from the header reads as NULL.
+    Columns are bound by header name, so files whose header lists the fields
+    in another order read correctly, and a field missing from the header reads
+    as NULL.  Files in one call must share a header order: a file that
+    disagrees fails the read instead of silently swapping columns.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.option("header", True).option("enforceSchema", False).csv(paths)

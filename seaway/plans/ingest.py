@@ -85,6 +85,21 @@ def planned_paths(listing: DataFrame, planned: DataFrame) -> DataFrame:
     return candidates.groupBy("file_date").agg(F.min(preference)["path"].alias("path"))
 
 
+def convert_daily_files(spark: SparkSession, paths: list[str], raw_table: str) -> DataFrame:
+    """Turn daily files (plain or zstd CSV) into the raw Parquet table, one partition per file date.
+
+    A compressed file is read by a single task, so converting it once makes
+    every later scan splittable.  Dates already in the table are replaced,
+    others stay.  Returns rows written per file date.
+    """
+    rows = read_text_csv(spark, paths).withColumn("file_date", daily_name_date("source_file"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_date").parquet(raw_table))
+    dates = rows.select("file_date").distinct()
+    return (spark.read.parquet(raw_table).join(F.broadcast(dates), "file_date", "left_semi")
+            .groupBy("file_date").agg(F.count(F.lit(1)).alias("rows_written")))
+
+
 def load_landed_days(spark: SparkSession, storage_root: str, listing: DataFrame, ledger: DataFrame,
                      raw_table: str, ledger_table: str, start: str, end: str) -> DataFrame:
     """Read the planned days' landed files (decoding compressed ones) in one scan and load them."""

@@ -130,3 +130,28 @@ def test_scheduled_runs_over_csv_files(spark, tmp_path):
     cleaned_out = str(tmp_path / "cleaned")
     S.start_clean_stream(spark, str(landing), cleaned_out, str(tmp_path / "ck2")).awaitTermination()
     assert S.read_cleaned(spark, cleaned_out).count() == 3
+
+
+def test_replayed_merges_change_nothing(spark, tmp_path):
+    from pyspark.sql import types as T
+    from seaway.streaming.tables import merge_survivors, upsert_partitions
+
+    schema = T.StructType.fromDDL("k string, v double, day string")
+    first = spark.createDataFrame([("a", 2.0, "d1"), ("b", 1.0, "d1"), ("c", 5.0, "d2")], schema)
+    second = spark.createDataFrame([("a", 1.0, "d1"), ("b", None, "d1")], schema)
+    for merge in ("upsert", "survivors"):
+        path = str(tmp_path / merge)
+
+        def apply(rows):
+            if merge == "upsert":
+                return upsert_partitions(spark, rows, path, schema, ["k"], "day")
+            return merge_survivors(spark, rows, path, schema, ["k"], "day", ["v"])
+
+        apply(first)
+        assert apply(second) == ["d1"]
+        once = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).collect())
+        apply(second)
+        twice = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).collect())
+        assert once == twice
+        expected_b = (None if merge == "upsert" else 1.0)
+        assert dict((r[0], r[1]) for r in once) == {"a": 1.0, "b": expected_b, "c": 5.0}

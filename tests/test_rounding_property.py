@@ -33,3 +33,19 @@ def test_rounded_mean_and_max_are_exact(spark, data):
         mean, _ = expected(values, 2)
         _, top = expected(values, 1)
         assert got[k] == (mean, top), (k, values, got[k])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(before=st.integers(min_value=1, max_value=400), kept=st.floats(min_value=0, max_value=1))
+def test_percentage_removed_rounds_half_up(spark, before, kept):
+    from pyspark.sql import functions as F
+
+    from seaway.operators.audit import cleaning_audit_total
+
+    after = int(before * kept)
+    raw = spark.range(before).select(F.lit("ais-2025-05-01.csv").alias("source_file"))
+    cleaned = spark.range(after).select(F.lit("ais-2025-05-01.csv").alias("source_file"))
+    row = cleaning_audit_total(raw, cleaned).first()
+    want = (Decimal(100) * (before - after) / Decimal(before)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert (row.rows_before, row.rows_after, row.rows_removed) == (before, after, before - after)
+    assert row.pct_removed == float(want)

@@ -129,11 +129,13 @@ def ingest_new_days(spark: SparkSession, feed: DataFrame, listing: DataFrame, le
     if not days:
         return spark.createDataFrame([], "file_date date, rows_loaded bigint")
     planned = spark.createDataFrame([(d,) for d in days], "file_date date")
-    (daily_rows(feed, planned).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = daily_rows(feed, planned)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_date").parquet(raw_table))
+    # Read back with the declared schema, so a load that wrote no rows still reads as empty.
     loaded = {
         r.file_date: r.n for r in
-        spark.read.parquet(raw_table).where(F.col("file_date").isin(days))
+        spark.read.schema(rows.schema).parquet(raw_table).where(F.col("file_date").isin(days))
         .groupBy("file_date").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     finished = run_time or dt.datetime.now()

@@ -3,12 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seaway.llm import mixing, packing
+from seaway.llm import language, mixing, packing, passages, similarity
 from seaway.plans.workspace import run_folder
 from seaway.sources.tables import read_table
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose language can't be told: NULL texts and those without letters."""
+    found = language.identify_languages(docs, language.document_profiles(docs))
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near-copies.
+
+    Rows that share an id are one document and stay or go together.
+    """
+    groups = similarity.near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = groups.select(F.col("doc_id").alias("kept_id"))
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take long passages that documents share out of their texts."""
+    left = passages.remove_repeated_passages(docs)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     return mixing.mix_documents(docs)
@@ -20,6 +43,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
+    ("language", keep_known_languages),
+    ("near copies", drop_near_copies),
+    ("repeated passages", remove_repeated_passages),
     ("mix sources", mix_sources),
     ("pack sequences", pack_sequences),
 ]

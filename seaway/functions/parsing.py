@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A report time is exactly 'yyyy-MM-dd HH:mm:ss', with a space or 'T' between date and time.
 REPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# Decimal numbers as the feed writes them; casts alone also read '5d', '0x1p3' and 'Infinity'.
+NUMBER_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+
 # Daily files are named 'ais-YYYY-MM-DD.csv' (letter case varies).
 FILE_DATE_PATTERN = r"^ais-([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
@@ -18,7 +21,8 @@ def _col(c: str | Column) -> Column:
 
 def to_double(c: str | Column) -> Column:
     """Text to double; surrounding spaces ignored, 'NaN' is NaN, other junk is NULL."""
-    return F.trim(_col(c)).try_cast("double")
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def to_int(c: str | Column) -> Column:

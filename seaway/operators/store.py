@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from seaway.functions import duckdb_sql as _sql
 from seaway.schema import REPORT_KEY, STORE_COLUMNS
 
-# Report dates of one batch span a few days; above this many a broadcast is not used.
-MAX_BROADCAST_DATES = 100000
 
 
 def stamp_loaded(cleaned: DataFrame, loaded_at: dt.datetime | str) -> DataFrame:
@@ -44,16 +42,13 @@ def rebuild_store_dates(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Stored rows of report dates the batch does not touch, plus all new rows.
 
     A report date is the date of ``base_date_time_ts`` (NULL for unreadable
-    times, and NULL matches NULL).  The touched dates are few, so they are
-    broadcast to the anti-join once their number is checked.
+    times, and NULL matches NULL).
     """
     store = store.select(*STORE_COLUMNS)
     new_rows = new_rows.select(*STORE_COLUMNS)
     touched = new_rows.select(report_date_of().alias("report_date")).distinct()
-    n_touched = touched.limit(MAX_BROADCAST_DATES + 1).count()
-    dates = F.broadcast(touched) if n_touched <= MAX_BROADCAST_DATES else touched
     stored = store.withColumn("report_date", report_date_of())
-    kept = stored.join(dates, stored["report_date"].eqNullSafe(dates["report_date"]), "left_anti")
+    kept = stored.join(touched, stored["report_date"].eqNullSafe(touched["report_date"]), "left_anti")
     return kept.select(*STORE_COLUMNS).unionByName(new_rows)
 
 

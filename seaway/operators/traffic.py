@@ -128,64 +128,6 @@ def vessel_daily_activity(df: DataFrame) -> DataFrame:
     )
 
 
-
-# Grouping ids of the combined mart aggregate.
-DAY_GROUP, HOUR_GROUP, VESSEL_GROUP, CELL_GROUP = 0, 1, 2, 3
-
-
-def combined_mart_aggregate(df: DataFrame, exact: bool = False, digits: int = CELL_DIGITS) -> DataFrame:
-    """All four mart groupings in one scan and one shuffle.
-
-    Each report contributes one grouping row per mart it belongs to (by day
-    and hour when it has a time, by vessel when it has an mmsi, by cell when
-    it has a position), so the table is read once instead of once per mart.
-    The result is small: one row per day, hour, vessel and cell.
-    """
-    has_time = F.col("base_date_time").isNotNull()
-    has_cell = not_nan("latitude").isNotNull() & not_nan("longitude").isNotNull()
-    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-
-    def key(group: int, text: Column, lat: Column, lon: Column, when: Column) -> Column:
-        return F.when(when, F.struct(F.lit(group).alias("g"), text.alias("k"), lat.alias("la"), lon.alias("lo")))
-
-    keys = F.array(
-        key(DAY_GROUP, report_day(), none_d, none_d, has_time),
-        key(HOUR_GROUP, report_hour(), none_d, none_d, has_time),
-        key(VESSEL_GROUP, F.col("mmsi"), none_d, none_d, F.col("mmsi").isNotNull()),
-        key(CELL_GROUP, none_s, round_half_up("latitude", digits), round_half_up("longitude", digits), has_cell),
-    )
-    exploded = df.select("mmsi", "sog", "latitude", "longitude", F.explode(keys).alias("key")).where(
-        F.col("key").isNotNull())
-    return exploded.groupBy(
-        F.col("key.g").alias("g"), F.col("key.k").alias("k"), F.col("key.la").alias("la"),
-        F.col("key.lo").alias("lo"),
-    ).agg(
-        F.count(F.lit(1)).alias("total_records"),
-        _vessels(exact),
-        rounded_mean("sog", 2).alias("avg_speed_knots"),
-        rounded_max("sog", 2).alias("max_speed_knots"),
-        rounded_mean("latitude", 4).alias("avg_latitude"),
-        rounded_mean("longitude", 4).alias("avg_longitude"),
-    )
-
-
-def marts_from_combined(combined: DataFrame, n: int = TOP_N) -> dict[str, DataFrame]:
-    """The four marts, each as its own defining query returns it, from the combined aggregate."""
-    shared = ["total_records", "unique_vessels", "avg_speed_knots"]
-    return {
-        "daily_traffic": combined.where(F.col("g") == DAY_GROUP)
-        .select(F.col("k").alias("date"), *shared).orderBy("date"),
-        "hourly_traffic": combined.where(F.col("g") == HOUR_GROUP)
-        .select(F.col("k").alias("hour"), *shared).orderBy("hour"),
-        "vessel_summary": combined.where(F.col("g") == VESSEL_GROUP).select(
-            F.col("k").alias("mmsi"), F.col("total_records").alias("observation_count"),
-            "avg_speed_knots", "max_speed_knots", "avg_latitude", "avg_longitude",
-        ).orderBy(F.desc("observation_count"), F.asc("mmsi")).limit(n),
-        "geographic_traffic": combined.where(F.col("g") == CELL_GROUP).select(
-            F.col("la").alias("latitude_zone"), F.col("lo").alias("longitude_zone"), *shared,
-        ).orderBy(F.desc("total_records"), "latitude_zone", "longitude_zone"),
-    }
-
 # DuckDB statements of the exact marts, used by the tests.
 def _shared_sql() -> str:
     return (f"count(*) AS total_records, count(DISTINCT mmsi) AS unique_vessels, "

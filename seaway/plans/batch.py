@@ -85,7 +85,7 @@ def run_daily_batch(spark: SparkSession, feed: DataFrame, listing: DataFrame, le
         try:
             rows = step()
         except Exception as exc:
-            entries.append((name, "failed", output, None, round(time.time() - begun, 3), str(exc)[:2000]))
+            entries.append((name, "failed", output, None, round(time.time() - begun, 3), str(exc)))
             log.error("batch step %s failed: %s", name, exc)
             if raise_on_failure:
                 raise

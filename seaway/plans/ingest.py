@@ -78,10 +78,10 @@ def daily_rows(feed: DataFrame, planned: DataFrame) -> DataFrame:
 
 
 def planned_paths(listing: DataFrame, planned: DataFrame) -> DataFrame:
-    """One landed file per planned day: the plain CSV when landed (it splits), else the compressed one."""
+    """One landed file per planned day: the compressed original, else the plain copy, which can be incomplete."""
     candidates = landed_daily_files(listing).join(
         F.broadcast(planned.select("file_date")), "file_date", "left_semi")
-    preference = F.struct(F.lower("file_name").endswith(".zst").alias("compressed"), F.col("path"))
+    preference = F.struct((~F.lower("file_name").endswith(".zst")).alias("plain"), F.col("path"))
     return candidates.groupBy("file_date").agg(F.min(preference)["path"].alias("path"))
 
 
@@ -132,12 +132,8 @@ def ingest_new_days(spark: SparkSession, feed: DataFrame, listing: DataFrame, le
     rows = daily_rows(feed, planned)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_date").parquet(raw_table))
-    # Read back with the declared schema, so a load that wrote no rows still reads as empty.
-    loaded = {
-        r.file_date: r.n for r in
-        spark.read.schema(rows.schema).parquet(raw_table).where(F.col("file_date").isin(days))
-        .groupBy("file_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    # Counted in the feed: the table can still hold rows of a failed attempt for days without any.
+    loaded = {r.file_date: r.n for r in rows.groupBy("file_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     finished = run_time or dt.datetime.now()
     base_id = int(started.timestamp() * 1000) * 100
     entries = [

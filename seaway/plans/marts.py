@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import traffic
-from seaway.plans.workspace import shared_root
 from seaway.sources.sinks import register_views, write_csv, write_single_parquet
 
 MART_NAMES = ("daily_traffic", "hourly_traffic", "vessel_summary", "geographic_traffic")
@@ -36,7 +35,8 @@ def mart_frames(cleaned: DataFrame, exact: bool = False) -> dict[str, DataFrame]
         "daily_traffic": traffic.daily_traffic(cleaned, exact),
         "hourly_traffic": traffic.hourly_traffic(cleaned, exact),
         "vessel_summary": traffic.top_vessels(cleaned),
-        "geographic_traffic": traffic.geographic_traffic(cleaned, exact),
+        # Cells hold few vessels, where an estimate is easily a fifth off.
+        "geographic_traffic": traffic.geographic_traffic(cleaned, exact=True),
     }
 
 
@@ -44,16 +44,12 @@ def build_traffic_marts(spark: SparkSession, cleaned: DataFrame, out_root: str,
                         exact: bool = False, show: bool = False) -> DataFrame:
     """Write each mart as one ordered Parquet file, register it as a view, report row counts.
 
-    The cleaned table is scanned once: all four groupings are aggregated
-    together and the small result (one row per day, hour, vessel and cell) is
-    checkpointed to the shared checkpoint folder, so the four writes read it
-    instead of the table and a lost executor never forces a rescan.
+    Each mart reads only its own columns of the cleaned table and combines
+    them on every task before its shuffle.
     """
-    shared_root(spark)
-    combined = traffic.combined_mart_aggregate(cleaned, exact).checkpoint(eager=True)
     counts = []
     published = {}
-    for name, df in traffic.marts_from_combined(combined).items():
+    for name, df in mart_frames(cleaned, exact).items():
         path = f"{out_root}/{name}"
         write_single_parquet(df, path, mart_order(name))
         stored = spark.read.parquet(path)

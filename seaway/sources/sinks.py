@@ -47,9 +47,13 @@ def write_single_parquet(df: DataFrame, path: str, order: Sequence[str | Column]
 
 
 def write_csv(df: DataFrame, path: str, single: bool = False, order: Sequence[str | Column] = ()) -> None:
-    """Replace a header CSV dataset; ``single`` gathers it into one file."""
+    """Replace a header CSV dataset; ``single`` gathers it into one file.
+
+    Surrounding spaces are kept and quotes inside a field are doubled.
+    """
     out = _single_part(df, order) if single else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

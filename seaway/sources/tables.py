@@ -17,18 +17,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a cleaned table or mart written by these jobs."""
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    An unsplittable input (one compressed daily file, one Parquet row group)
-    is read by a single task, so every per-row step after it runs serially.
-    Hash-partitioning on ``keys`` spreads it; with the report key that layout
-    also satisfies the later de-duplication, so no second shuffle is added.
-    A large input already has enough splits and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -134,13 +134,3 @@ def test_layout_and_partitions(spark, tables_tiny):
     assert [r.ordinal for r in layout] == list(range(1, 21)) and all(r.nullable for r in layout)
     store = read_table(spark, tables_tiny, "position_store")
     assert 1 <= profiling.non_empty_partitions(store) <= store.rdd.getNumPartitions()
-
-
-def test_combined_aggregate_matches_each_mart(spark, tables_sf001):
-    store = _store(spark, tables_sf001)
-    combined = traffic.marts_from_combined(traffic.combined_mart_aggregate(store, exact=True))
-    separate = marts.mart_frames(store, exact=True)
-    for name in marts.MART_NAMES:
-        a, b = combined[name], separate[name]
-        assert a.columns == b.columns
-        assert [tuple(r) for r in a.collect()] == [tuple(r) for r in b.collect()], name

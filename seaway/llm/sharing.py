@@ -9,13 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CENTRE_ORDERS = 8
+
 
 def shared_keys(rows: DataFrame) -> DataFrame:
     """Rows of ``key``, ``node``, ``at`` whose key more rows have, each with ``centre``, one node of its key.
 
-    Equal rows count as one.  Each key has a centre of its own choice, by hash,
-    so large groups of similar nodes meet many centres.  The rows of a key
-    stream past in order and are never held together.
+    Equal rows count as one.  Keys choose centres by one of ``CENTRE_ORDERS``
+    orders of the nodes, so a large group of similar nodes meets several centres,
+    but not one for each key.  The rows of a key stream past in order and are
+    never held together.
     """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last row waits for the next batch, which tells whether its key goes on.
@@ -44,7 +47,7 @@ def shared_keys(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*held, np.array([held_centre]))], ["key", "node", "at", "centre"])
 
     dealt = rows.select("key", "node", rows["at"].cast("long").alias("at")).repartition("key")
-    return (dealt.sortWithinPartitions("key", F.xxhash64("key", "node"), "node", "at")
+    return (dealt.sortWithinPartitions("key", F.xxhash64(F.pmod("key", F.lit(CENTRE_ORDERS)), "node"), "node", "at")
             .mapInArrow(mark, "key long, node long, at long, centre long"))
 
 

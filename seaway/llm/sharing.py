@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CENTRE_ORDERS = 8
+CENTRE_ORDERS = 16
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Large tables are written as many part files in one job; only the small marts
 are gathered into a single file, for tools that expect one file per dataset.
-Every writer replaces its target in one commit, so a failed run never leaves
-a half-written table behind a complete-looking path.
+Rows are computed and stored in a folder of their own before a target is
+replaced, so a job that fails while computing leaves the earlier table whole,
+and a table can be replaced by rows read from it.
 """
 
 from __future__ import annotations
@@ -12,10 +13,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from seaway.plans.workspace import run_folder
+
+
+def _computed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, stored, so that reading them again can't fail in their computation."""
+    folder = run_folder(df.sparkSession, "replacement")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a multi-file Parquet dataset."""
-    writer = df.write.mode("overwrite")
+    writer = _computed(df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -43,7 +53,7 @@ def _single_part(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 
 def write_single_parquet(df: DataFrame, path: str, order: Sequence[str | Column] = ()) -> None:
     """Replace a small mart with exactly one Parquet part file, rows in ``order``."""
-    _single_part(df, order).write.mode("overwrite").parquet(path)
+    _single_part(_computed(df), order).write.mode("overwrite").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, single: bool = False, order: Sequence[str | Column] = ()) -> None:
@@ -51,6 +61,7 @@ def write_csv(df: DataFrame, path: str, single: bool = False, order: Sequence[st
 
     Surrounding spaces are kept and quotes inside a field are doubled.
     """
+    df = _computed(df)
     out = _single_part(df, order) if single else df
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -103,7 +103,8 @@ def start_clean_stream(spark: SparkSession, landing: str, cleaned_table: str, ch
         raise ValueError("state must be 'checkpoint' or 'table'")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(DAY_PARTITION, report_day()).persist()
+        # Partition folders don't tell empty text from NULL, so both are one day here.
+        rows = batch.withColumn(DAY_PARTITION, F.nullif(report_day(), F.lit(""))).persist()
         try:
             if state == "table":
                 days = merge_survivors(spark, rows, cleaned_table, cleaned_table_schema(), REPORT_KEY,

@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from seaway.functions.parsing import to_double
 from seaway.plans import ingest, jobs
-from seaway.sources.sinks import write_csv
+from seaway.sources.sinks import write_csv, write_parquet
 
 
 def test_only_decimal_text_reads_as_a_number(spark):
@@ -40,3 +41,13 @@ def test_load_counts_only_its_own_rows(spark, tables_sf001, tmp_path):
     loads = [ingest.ingest_new_days(spark, df, listing, ledger, f"{tmp_path}/raw", f"{tmp_path}/ledger", "2025-05-01", "2025-05-28")
              for df in (feed, feed.limit(0))]
     assert loads[0].agg(F.sum("rows_loaded")).first()[0] > 0 == loads[1].agg(F.sum("rows_loaded")).first()[0]
+
+
+def test_failed_replacement_keeps_the_earlier_table(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    write_parquet(spark.range(10), path)
+    with pytest.raises(Exception, match="no more"):
+        write_parquet(spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("no more"))).alias("id")), path)
+    assert spark.read.parquet(path).count() == 10
+    write_parquet(spark.read.parquet(path).where("id < 4"), path)
+    assert spark.read.parquet(path).count() == 4

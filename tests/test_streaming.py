@@ -155,3 +155,14 @@ def test_replayed_merges_change_nothing(spark, tmp_path):
         assert once == twice
         expected_b = (None if merge == "upsert" else 1.0)
         assert dict((r[0], r[1]) for r in once) == {"a": 1.0, "b": expected_b, "c": 5.0}
+
+
+def test_reports_without_a_day_survive_later_merges(spark, tmp_path):
+    texts = [None, "", "2025-05-01 10:00:00"]
+    for state in ("checkpoint", "table"):
+        landing, out = tmp_path / state, f"{tmp_path}/out-{state}"
+        for i, text in enumerate(texts):
+            row = dict(mmsi=f"36600000{i}", base_date_time=text, source_file=f"{i}.csv")
+            raw_frame(spark, [row]).coalesce(1).write.mode("append").parquet(str(landing))
+            S.start_clean_stream(spark, str(landing), out, f"{out}-ck", fmt="parquet", state=state).awaitTermination()
+        assert {r["base_date_time"] for r in S.read_cleaned(spark, out).collect()} == set(texts)

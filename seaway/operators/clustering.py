@@ -278,6 +278,15 @@ def cluster_daily_mix(labelled: DataFrame, label: str = "vessel_cluster") -> Dat
     per_date = Window.partitionBy("date")
     return counts.withColumn("share", F.col("reports") / F.sum("reports").over(per_date))
 
+
+def vessel_main_cluster(labelled: DataFrame, label: str = "vessel_cluster") -> DataFrame:
+    """Per vessel the cluster that holds most of its reports, the smaller id on a tie, and its share of them."""
+    counts = labelled.groupBy("mmsi", label).agg(F.count(F.lit(1)).alias("n"))
+    most = F.max(F.struct("n", (-F.col(label)).alias("smaller")))
+    return counts.groupBy("mmsi").agg(most.alias("most"), F.sum("n").alias("reports")).select(
+        "mmsi", (-F.col("most.smaller")).alias(label), "reports", (F.col("most.n") / F.col("reports")).alias("share"))
+
+
 # DuckDB statements of the clustering results over stored models, used by the tests.
 ELIGIBLE_CONDITION_SQL = (
     "longitude IS NOT NULL AND latitude IS NOT NULL AND sog IS NOT NULL AND cog IS NOT NULL "
@@ -358,6 +367,18 @@ SELECT count(*) AS points,
                 ELSE (b - a) / greatest(a, b) END) END AS silhouette
 FROM s
 """
+VESSEL_MAIN_CLUSTER_SQL = f"""
+SELECT mmsi, vessel_cluster, CAST(total AS BIGINT) AS reports, n / total AS share FROM (
+  SELECT mmsi, vessel_cluster, count(*) AS n, sum(count(*)) OVER (PARTITION BY mmsi) AS total
+  FROM ({STORED_MODEL_LABELS_SQL}) l GROUP BY mmsi, vessel_cluster
+) c QUALIFY row_number() OVER (PARTITION BY mmsi ORDER BY n DESC, vessel_cluster) = 1
+"""
+PUBLISHED_CLUSTERS_SQL = f"""
+WITH l AS ({STORED_MODEL_LABELS_SQL})
+SELECT 'kmeans_results' AS dataset, count(*) AS row_count, count(*) AS reports FROM l
+UNION ALL SELECT 'kmeans_summary', count(DISTINCT vessel_cluster), count(*) FROM l
+UNION ALL SELECT 'vessel_clusters', count(DISTINCT mmsi), count(*) FROM l
+"""
 CLUSTER_DAILY_MIX_SQL = (
     "SELECT date, vessel_cluster, reports, reports / sum(reports) OVER (PARTITION BY date) AS share FROM ("
     "SELECT CAST(timestamp AS DATE) AS date, vessel_cluster, count(*) AS reports "

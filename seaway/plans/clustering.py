@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import clustering as ml
-from seaway.sources.sinks import write_csv, write_parquet
+from seaway.sources.sinks import register_views, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -62,3 +62,24 @@ def cluster_reports_kmeans(spark: SparkSession, store: DataFrame, out_root: str,
     written = spark.read.parquet(f"{out_root}/kmeans_results")
     write_csv(ml.cluster_counts(written), f"{out_root}/kmeans_summary")
     return written
+
+
+def publish_cluster_datasets(spark: SparkSession, labelled: DataFrame, out_root: str) -> DataFrame:
+    """Publish labelled reports, cluster sizes and each vessel's main cluster as files and SQL views.
+
+    Labelled reports become Parquet, the two small datasets header CSV, all
+    below ``out_root``, replacing earlier ones.  Returns per dataset its rows
+    and the labelled reports they stand for.
+    """
+    write_parquet(labelled, f"{out_root}/kmeans_results")
+    results = spark.read.parquet(f"{out_root}/kmeans_results")
+    datasets = {"kmeans_results": results}
+    for name, rows in {"kmeans_summary": ml.cluster_counts(results), "vessel_clusters": ml.vessel_main_cluster(results)}.items():
+        write_csv(rows, f"{out_root}/{name}")
+        datasets[name] = spark.read.schema(rows.schema).option("header", True).option("escape", '"').csv(f"{out_root}/{name}")
+    register_views(spark, datasets)
+    n = F.count(F.lit(1))
+    reports = {"kmeans_results": n, "kmeans_summary": F.sum("observation_count"), "vessel_clusters": F.sum("reports")}
+    counted = [df.agg(F.lit(name).alias("dataset"), n.alias("row_count"), F.coalesce(reports[name], F.lit(0)).alias("reports"))
+               for name, df in datasets.items()]
+    return counted[0].union(counted[1]).union(counted[2])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import audit, cleaning, clustering as ml, profiling, sampling, store as store_ops
-from seaway.operators import tracks, traffic
+from seaway.operators import register, tracks, traffic, voyages
 from seaway.plans import clustering as cluster_job
 from seaway.plans import batch, ingest, marts
 from seaway.plans import store as store_plan
@@ -427,10 +427,12 @@ def upsert_store_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The merged table is written to a new folder in one commit and read back.
     """
-    merged = store_ops.upsert_reports(_store(spark, tables_dir), _new_store_rows(spark, tables_dir))
     out = run_folder(spark, "store_upsert")
-    write_parquet(merged, out)
-    return spark.read.parquet(out)
+    # The merge needs the new rows twice; written first, they are cleaned once.
+    _new_store_rows(spark, tables_dir).write.parquet(f"{out}/new")
+    merged = store_ops.upsert_reports(_store(spark, tables_dir), spark.read.parquet(f"{out}/new"))
+    merged.write.parquet(f"{out}/store")
+    return spark.read.parquet(f"{out}/store")
 
 
 def rebuild_store_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,3 +468,31 @@ def cluster_daily_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def port_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches where a vessel stayed stationary in one map cell: start, end, reports, minutes."""
     return tracks.port_dwell_times(_store(spark, tables_dir))
+
+
+def vessel_voyages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vessel's trips between two stays: from where to where, how far and how long."""
+    return voyages.vessel_voyages(read_table(spark, tables_dir, "voyage_reports"))
+
+
+def hourly_vessel_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every vessel was at each full hour, for maps of all traffic at one moment."""
+    return voyages.hourly_vessel_positions(read_table(spark, tables_dir, "voyage_reports"))
+
+
+def vessel_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vessel's latest known identity, type and size, and when it was first and last seen."""
+    return register.vessel_register(_store(spark, tables_dir))
+
+
+def vessel_main_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored movement cluster that holds most of each vessel's reports."""
+    scaling, centres = _stored_model(spark, tables_dir)
+    return ml.vessel_main_cluster(ml.score_reports(ml.ml_eligible_reports(_store(spark, tables_dir)), scaling, centres))
+
+
+def publish_cluster_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label all eligible reports with the stored model and publish them, their summary and each vessel's cluster."""
+    scaling, centres = _stored_model(spark, tables_dir)
+    labelled = ml.score_reports(ml.ml_eligible_reports(_store(spark, tables_dir)), scaling, centres)
+    return cluster_job.publish_cluster_datasets(spark, labelled, run_folder(spark, "cluster_datasets"))

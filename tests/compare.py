@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["ais_reports", "position_store", "landing_files", "ingest_ledger", "feature_scaling",
-          "cluster_centres"]
+          "cluster_centres", "voyage_reports"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents into training sequences of the permitted lengths."""
-    return packing.pack_texts(docs)
+    return packing.pack_corpus(docs)
 
 
 STAGES = [

@@ -2,24 +2,26 @@
 
 Documents are placed longest first, each into the open sequence it fills best.
 A document that fits nowhere opens the permitted length that costs least per
-word it can still be filled with, and at the end every sequence shrinks to the
+token it can still be filled with, and at the end every sequence shrinks to the
 shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seaway.llm.mixing import word_count
+from seaway.llm.token_counts import count_tokens
 from seaway.sources.tables import read_table
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
-#: What a sequence costs beside its length: start-up, separators and bookkeeping, in words.
+#: What a sequence costs beside its length: start-up, separators and bookkeeping, in tokens.
 SEQUENCE_OVERHEAD = 32
 #: Documents that one task packs together; bounds its memory, leaves a few partly filled sequences each.
 PACKED_TOGETHER = 100_000
@@ -35,7 +37,7 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int], overhead: float = SEQUEN
     opened: list[int] = []
     used: list[int] = []
     by_room: dict[int, list[int]] = {}
-    rooms = 0  # bit r is set while some sequence has room for exactly r words
+    rooms = 0  # bit r is set while some sequence has room for exactly r tokens
     left = int(sizes.sum())
     for i in np.argsort(-sizes, kind="stable").tolist():
         n = int(sizes[i])
@@ -62,7 +64,7 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int], overhead: float = SEQUEN
 def pack_documents(sizes: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS) -> DataFrame:
     """Place documents, given as ``doc_id`` and ``size``, into sequences.
 
-    Returns ``doc_id``, ``first`` and ``size`` (the words of the document that
+    Returns ``doc_id``, ``first`` and ``size`` (the tokens of the document that
     the row places), ``sequence``, ``length`` of the sequence and ``offset`` in
     it.  A document longer than the longest sequence fills whole sequences
     first, one row each, and its rest is packed like a document.  Documents of
@@ -113,11 +115,21 @@ def _columns(batches: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
     return ids, np.maximum(size, 0)
 
 
-def pack_texts(docs: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS) -> DataFrame:
-    """Pack documents by the number of words of their whole texts."""
-    return pack_documents(docs.select("doc_id", word_count(docs["text"]).alias("size")), lengths)
+def pack_texts(docs: DataFrame, tokenizer_file: str, lengths: Sequence[int] = SEQUENCE_LENGTHS) -> DataFrame:
+    """Pack documents by the tokens of their whole texts, each with one end token.
+
+    Texts without tokens get no end token either and no place.
+    """
+    n = F.col("n_tokens")
+    sizes = count_tokens(docs, tokenizer_file).select("doc_id", F.when(n > 0, n + 1).otherwise(0).alias("size"))
+    return pack_documents(sizes, lengths)
+
+
+def pack_corpus(docs: DataFrame) -> DataFrame:
+    """Pack documents by their tokens under the byte-level tokenizer in ``TOKENIZER_DIR``."""
+    return pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 512 to 4096 words."""
-    return pack_texts(read_table(spark, tables_dir, "documents"))
+    """All documents packed into sequences of 512 to 4096 tokens."""
+    return pack_corpus(read_table(spark, tables_dir, "documents"))

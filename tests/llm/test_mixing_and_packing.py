@@ -1,9 +1,11 @@
 """Source mixing, sequence packing and top-k search against plain computations."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from seaway.llm import mixing, packing, topk
 
@@ -78,6 +80,19 @@ def test_packing_places_every_word_once(spark):
     assert sum(length for _, length in placed) < 1.03 * sum(s or 0 for s in sizes)
 
 
+def test_texts_are_packed_by_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up texts: long words, one without any space, one longer than a sequence, none.
+    texts = ["incomprehensibilities " * 300, "数据处理" * 400, "a b c " * 2500, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    placed = defaultdict(int)
+    for r in packing.pack_texts(docs, path).collect():
+        placed[r["doc_id"]] += r["size"]
+        assert r["sequence"] is None or r["offset"] + r["size"] <= r["length"]
+    tokens = [len(Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids) for t in texts]
+    assert placed == {i: n + 1 if n else 0 for i, n in enumerate(tokens)}
+
+
 @pytest.mark.parametrize("small_blocks", [False, True])
 def test_top_inner_products_equal_brute_force(spark, monkeypatch, small_blocks):
     if small_blocks:

@@ -17,13 +17,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies.
+    """Keep one row of each group of near-copies: the one with the smallest id, rows without an id last.
 
-    Rows that share an id are one document and stay or go together.
+    Rows are told apart by a hash of id and text, so repeated and missing ids
+    name no other row; of rows that repeat both, one stays.
     """
-    groups = similarity.near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = groups.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
+    numbered = docs.withColumn("number", F.xxhash64("doc_id", "text"))
+    groups = similarity.near_copies(numbered, "number").distinct()
+    ids = numbered.select("number", "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    kept = groups.join(ids, "number").groupBy("component_id").agg(F.min(order)["number"].alias("number"))
+    return numbered.dropDuplicates(["number"]).join(kept.select("number"), "number", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,3 +109,19 @@ def test_license_notices(spark, tables_sf001):
     marks = {"Released under the MIT License": "mit", "GNU General Public License": "gpl", "CC BY-NC 4.0": "cc-by-nc", "Apache License": "apache-2.0"}
     for r in rows.collect():
         assert found[r["doc_id"]]["licenses"] == sorted(f for m, f in marks.items() if m in (r["text"] or ""))
+
+
+def test_license_headers_and_bodies_wrapped_over_lines(spark, tables_sf001):
+    rows = spark.read.parquet(f"{tables_sf001}/documents.parquet").select("doc_id", "text")
+    texts = {
+        "lgpl": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+                "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+        "mit": "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of this software and\n"
+               "# associated documentation files (the \"Software\"), to deal\n# in the Software without restriction",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "gpl": "under the terms of the GNU General\nPublic License as published by the Free Software Foundation",
+        "cc-by-sa": "This text is available under the Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+    }
+    own = spark.createDataFrame([(-i, t) for i, t in enumerate(texts.values(), 1)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["licenses"], r["n_notices"]) for r in licenses.scan_licenses(rows.union(own)).where("doc_id < 0").collect()}
+    assert found == {-i: ([family], 1) for i, family in enumerate(texts, 1)}

@@ -9,15 +9,15 @@ shortest permitted length that holds its contents.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from seaway.llm.token_counts import count_tokens
+from seaway.llm.pieces import worker_encoder
+from seaway.llm.text import byte_slices
 from seaway.sources.tables import read_table
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
@@ -71,6 +71,12 @@ def pack_documents(sizes: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS)
     NULL or no size keep one row without a sequence.  Repeated rows are placed
     one by one.  Every task packs the rows it reads, so nothing is shuffled.
     """
+    return _pack_rows(sizes.select("doc_id", sizes["size"].cast("long").alias("size")), lambda batches: batches, lengths)
+
+
+def _pack_rows(rows: DataFrame, with_sizes: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+               lengths: Sequence[int]) -> DataFrame:
+    """Pack ``rows``, which ``with_sizes`` turns into batches of ``doc_id`` and ``size`` inside the same task."""
     longest = max(lengths)
 
     def place(ids: pa.Array, size: np.ndarray, task: int, number: int) -> tuple[pa.RecordBatch, int]:
@@ -93,7 +99,7 @@ def pack_documents(sizes: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, waiting, n = TaskContext.get().partitionId(), 0, [], 0
-        for batch in batches:
+        for batch in with_sizes(batches):
             waiting.append(batch)
             n += batch.num_rows
             if n >= PACKED_TOGETHER:
@@ -103,9 +109,8 @@ def pack_documents(sizes: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS)
         if n:
             yield place(*_columns(waiting), task, number)[0]
 
-    kind = sizes.schema["doc_id"].dataType.simpleString()
-    return sizes.select("doc_id", sizes["size"].cast("long").alias("size")).mapInArrow(
-        pack, f"doc_id {kind}, first long, size long, sequence long, length long, offset long")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(pack, f"doc_id {kind}, first long, size long, sequence long, length long, offset long")
 
 
 def _columns(batches: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
@@ -120,9 +125,16 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, lengths: Sequence[int] = SE
 
     Texts without tokens get no end token either and no place.
     """
-    n = F.col("n_tokens")
-    sizes = count_tokens(docs, tokenizer_file).select("doc_id", F.when(n > 0, n + 1).otherwise(0).alias("size"))
-    return pack_documents(sizes, lengths)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(definition.value)
+        for batch in byte_slices(batches, "text"):
+            tokens = encoder.lengths(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens + (tokens > 0))], ["doc_id", "size"])
+
+    return _pack_rows(docs.select("doc_id", "text"), count, lengths)
 
 
 def pack_corpus(docs: DataFrame) -> DataFrame:

@@ -1,23 +1,28 @@
 """Incremental loading of daily files, driven by the load ledger.
 
-The ledger has one row per load attempt of a daily file.  A day counts as
-loaded only once an attempt committed, i.e. after Spark committed that day's
-partition of the raw table; a failed or interrupted attempt leaves the day to
-be loaded again.  Planning is a pair of small aggregations and an anti-join,
-so a rerun plans nothing and loads nothing.
+The ledger tells of every load attempt of a daily file: that it started, and
+whether it committed or failed.  Each attempt writes its rows to a partition of
+its own in the raw table, and only rows of committed attempts are read, so what
+a failed or interrupted attempt left behind never counts, and its day is loaded
+again.  Planning is a pair of small aggregations and an anti-join, so a rerun
+plans nothing and loads nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaway.schema import RAW_COLUMNS, raw_text_schema
 from seaway.sources.feed import read_text_csv
-from seaway.sources.landing import daily_name_date, landed_daily_files
+from seaway.sources.landing import LANDING_PREFIX, daily_name_date, landed_daily_files, list_folder
 
-COMMITTED = "committed"
+STARTED, COMMITTED, FAILED = "started", "committed", "failed"
+ALL_DAYS = ("0001-01-01", "9999-12-31")
 
 
 def committed_dates(ledger: DataFrame) -> DataFrame:
@@ -30,11 +35,28 @@ def committed_dates(ledger: DataFrame) -> DataFrame:
     )
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger stored at ``path``; an empty one before the first load."""
+    try:
+        return spark.read.schema(ledger_schema()).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ledger_schema())
+
+
+def load_attempts(ledger: DataFrame) -> DataFrame:
+    """One row per attempt: its outcome if the ledger has one, else its start."""
+    ended = F.struct((F.col("state") != STARTED).alias("ended"), F.col("finished_at").isNotNull().alias("finished"))
+    latest = F.max_by(F.struct(*ledger.columns), ended)
+    return ledger.groupBy(F.col("run_id").alias("attempt")).agg(latest.alias("row")).select("row.*")
+
+
 def plan_incremental_load(listing: DataFrame, ledger: DataFrame, start: str | dt.date,
-                          end: str | dt.date) -> DataFrame:
+                          end: str | dt.date, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Dates in [start, end] whose daily file has landed but never committed."""
     landed = (
-        landed_daily_files(listing)
+        landed_daily_files(listing, prefix)
         .where(F.col("file_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
         .groupBy("file_date")
         .agg(F.count(F.lit(1)).alias("landed_files"))
@@ -47,7 +69,7 @@ def resume_interrupted_ingest(ledger: DataFrame) -> DataFrame:
 
     A 'started' attempt that never finished counts as interrupted.
     """
-    attempts = ledger.withColumn("file_date", daily_name_date("file_name")).where(
+    attempts = load_attempts(ledger).withColumn("file_date", daily_name_date("file_name")).where(
         F.col("file_date").isNotNull()
     )
     latest = F.max_by(
@@ -71,15 +93,9 @@ def ledger_schema() -> str:
             "state string, rows_in bigint, rows_out bigint, message string")
 
 
-def daily_rows(feed: DataFrame, planned: DataFrame) -> DataFrame:
-    """Feed rows of the planned days: rows whose file is a daily file of that date."""
-    named = feed.withColumn("file_date", daily_name_date("source_file"))
-    return named.join(F.broadcast(planned.select("file_date")), "file_date", "left_semi")
-
-
-def planned_paths(listing: DataFrame, planned: DataFrame) -> DataFrame:
+def planned_paths(listing: DataFrame, planned: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """One landed file per planned day: the compressed original, else the plain copy, which can be incomplete."""
-    candidates = landed_daily_files(listing).join(
+    candidates = landed_daily_files(listing, prefix).join(
         F.broadcast(planned.select("file_date")), "file_date", "left_semi")
     preference = F.struct((~F.lower("file_name").endswith(".zst")).alias("plain"), F.col("path"))
     return candidates.groupBy("file_date").agg(F.min(preference)["path"].alias("path"))
@@ -95,55 +111,103 @@ def convert_daily_files(spark: SparkSession, paths: list[str], raw_table: str) -
     rows = read_text_csv(spark, paths).withColumn("file_date", daily_name_date("source_file"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_date").parquet(raw_table))
-    dates = rows.select("file_date").distinct()
+    names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "name string")
+    dates = names.select(daily_name_date("name").alias("file_date")).distinct()
     return (spark.read.parquet(raw_table).join(F.broadcast(dates), "file_date", "left_semi")
             .groupBy("file_date").agg(F.count(F.lit(1)).alias("rows_written")))
 
 
 def load_landed_days(spark: SparkSession, storage_root: str, listing: DataFrame, ledger: DataFrame,
                      raw_table: str, ledger_table: str, start: str, end: str) -> DataFrame:
-    """Read the planned days' landed files (decoding compressed ones) in one scan and load them."""
+    """Read the planned days' landed files, decoding each compressed one once, and load them."""
     plan = plan_incremental_load(listing, ledger, start, end).select("file_date")
     paths = [f"{storage_root.rstrip('/')}/{r.path}" for r in planned_paths(listing, plan).collect()]
     if not paths:
-        return spark.createDataFrame([], "file_date date, rows_loaded bigint")
-    feed = read_text_csv(spark, paths)
-    return ingest_new_days(spark, feed, listing, ledger, raw_table, ledger_table, start, end)
+        return spark.createDataFrame([], LOADED_SCHEMA)
+    return ingest_new_days(spark, read_text_csv(spark, paths), listing, ledger, raw_table, ledger_table, start, end)
+
+
+def daily_files_in(spark: SparkSession, folder: str, planned: DataFrame | None = None) -> list[str]:
+    """Paths of the daily files directly in ``folder``, one per day, of all days or the planned ones."""
+    prefix = folder.rstrip("/") + "/"
+    listing = list_folder(spark, folder)
+    if planned is None:
+        planned = landed_daily_files(listing, prefix).select("file_date").distinct()
+    return [r["path"] for r in planned_paths(listing, planned, prefix).orderBy("file_date").collect()]
+
+
+def load_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All raw rows of the daily files directly in ``folder``, by their file's name without ``.zst``."""
+    paths = daily_files_in(spark, folder)
+    rows = read_text_csv(spark, paths) if paths else spark.createDataFrame([], raw_text_schema())
+    return rows.withColumn("source_file", F.regexp_replace("source_file", r"(?i)\.zst$", ""))
+
+
+def load_new_files(spark: SparkSession, folder: str, raw_table: str, ledger_table: str,
+                   run_time: dt.datetime | None = None) -> DataFrame:
+    """Load the daily files in ``folder`` whose days have no committed load yet."""
+    prefix, ledger = folder.rstrip("/") + "/", read_ledger(spark, ledger_table)
+    listing = list_folder(spark, folder)
+    planned = plan_incremental_load(listing, ledger, *ALL_DAYS, prefix).select("file_date")
+    paths = daily_files_in(spark, folder, planned)
+    if not paths:
+        return spark.createDataFrame([], LOADED_SCHEMA)
+    feed = read_text_csv(spark, paths).withColumn("source_file", F.regexp_replace("source_file", r"(?i)\.zst$", ""))
+    return ingest_new_days(spark, feed, listing, ledger, raw_table, ledger_table, *ALL_DAYS, run_time, prefix)
+
+
+LOADED_SCHEMA = "file_date date, rows_loaded bigint"
+_RAW_TABLE = "file_date date, run_id bigint"
+
+
+def _read_raw(spark: SparkSession, raw_table: str) -> DataFrame:
+    columns = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    return spark.read.schema(f"{columns}, {_RAW_TABLE}").parquet(raw_table)
+
+
+def loaded_reports(spark: SparkSession, raw_table: str, ledger_table: str) -> DataFrame:
+    """Raw rows of all committed loads, with their ``file_date``."""
+    committed = read_ledger(spark, ledger_table).where(F.col("state") == COMMITTED).select("run_id").distinct()
+    return _read_raw(spark, raw_table).join(committed, "run_id", "left_semi").select(*RAW_COLUMNS, "file_date")
 
 
 def ingest_new_days(spark: SparkSession, feed: DataFrame, listing: DataFrame, ledger: DataFrame,
                     raw_table: str, ledger_table: str, start: str, end: str,
-                    run_time: dt.datetime | None = None) -> DataFrame:
-    """Append each planned day's rows to the raw table as its own partition.
+                    run_time: dt.datetime | None = None, prefix: str = LANDING_PREFIX) -> DataFrame:
+    """Append each planned day's rows to the raw table as a partition of its own.
 
     ``feed`` is the decoded content of the landed files (``read_text_csv`` over
-    ``planned_paths`` decodes compressed files).  Rows are written partitioned
-    by ``file_date`` with dynamic partition overwrite, so a retried day
-    replaces whatever a failed attempt left and other days stay untouched.
-    The ledger gets a committed row per day only after the write committed.
-    Returns the rows loaded per planned date (0 when the feed holds none).
+    ``planned_paths`` decodes compressed files).  The ledger gets a row per day
+    when the load starts and another when it has committed or failed; an error
+    is recorded and raised again.  Returns the rows loaded per planned date (0
+    when the feed holds none).
     """
     started = run_time or dt.datetime.now()
-    plan = plan_incremental_load(listing, ledger, start, end).select("file_date")
-    days = [r.file_date for r in plan.collect()]  # at most one row per day of the range
+    plan = plan_incremental_load(listing, ledger, start, end, prefix).select("file_date")
+    days = sorted(r.file_date for r in plan.collect())  # at most one row per day of the range
     if not days:
-        return spark.createDataFrame([], "file_date date, rows_loaded bigint")
-    planned = spark.createDataFrame([(d,) for d in days], "file_date date")
-    rows = daily_rows(feed, planned)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_date").parquet(raw_table))
-    # Counted in the feed: the table can still hold rows of a failed attempt for days without any.
-    loaded = {r.file_date: r.n for r in rows.groupBy("file_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    finished = run_time or dt.datetime.now()
-    base_id = int(started.timestamp() * 1000) * 100
-    entries = [
-        (base_id + i, f"ais-{d.isoformat()}.csv", started, finished, COMMITTED,
-         loaded.get(d, 0), loaded.get(d, 0), None)
-        for i, d in enumerate(sorted(days))
-    ]
-    spark.createDataFrame(entries, ledger_schema()).write.mode("append").parquet(ledger_table)
-    return spark.createDataFrame([(d, loaded.get(d, 0)) for d in sorted(days)],
-                                 "file_date date, rows_loaded bigint")
+        return spark.createDataFrame([], LOADED_SCHEMA)
+    attempts = {d: time.time_ns() + i for i, d in enumerate(days)}
+
+    def record(state: str, rows: dict | None = None, message: str | None = None) -> None:
+        finished = None if state == STARTED else run_time or dt.datetime.now()
+        count = {d: None if rows is None else rows.get(d, 0) for d in days}
+        entries = [(attempts[d], f"ais-{d.isoformat()}.csv", started, finished, state, count[d], count[d], message) for d in days]
+        spark.createDataFrame(entries, ledger_schema()).coalesce(1).write.mode("append").parquet(ledger_table)
+
+    record(STARTED)
+    try:
+        planned = spark.createDataFrame(list(attempts.items()), _RAW_TABLE)
+        named = feed.select(*RAW_COLUMNS).withColumn("file_date", daily_name_date("source_file"))
+        (named.join(F.broadcast(planned), "file_date").write.mode("append")
+         .partitionBy("file_date", "run_id").parquet(raw_table))
+        written = _read_raw(spark, raw_table).join(F.broadcast(planned), ["file_date", "run_id"], "left_semi")
+        loaded = {r.file_date: r["count"] for r in written.groupBy("file_date").count().collect()}
+    except Exception as error:
+        record(FAILED, message=str(error))
+        raise
+    record(COMMITTED, loaded)
+    return spark.createDataFrame([(d, loaded.get(d, 0)) for d in days], LOADED_SCHEMA)
 
 
 # DuckDB statements of the planning results for 2025-05-01 to 2025-05-28, used by the tests.

@@ -1,13 +1,13 @@
 """The landing folder listing: which daily files have arrived.
 
 The listing is a small table (path, file_name, size_bytes, modified_at,
-is_dir).  Selecting files is a filter over it, so the same code works on a
-listing of millions of entries.
+is_dir), supplied or read from the folder itself.  Selecting files is a filter
+over it, so the same code works on a listing of millions of entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LANDING_PREFIX = "landing/ais/"
@@ -27,6 +27,19 @@ def daily_name_date(c: str | Column) -> Column:
     return F.when(day != "", day.try_cast("date"))
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files directly in ``folder``, with paths that begin as ``folder`` is written.
+
+    Only names, sizes and times are read, never contents.  Hidden names
+    (beginning with a dot or underscore) and sub-folders are left out.
+    """
+    name = F.substring_index("path", "/", -1)
+    return spark.read.format("binaryFile").load(folder).select(
+        F.concat(F.lit(folder.rstrip("/") + "/"), name).alias("path"), name.alias("file_name"),
+        F.col("length").alias("size_bytes"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.lit(False).alias("is_dir"))
+
+
 def select_report_files(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Plain CSV files directly in the landing folder, any letter case."""
     return listing.where(

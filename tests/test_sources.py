@@ -1,6 +1,5 @@
 """Reading daily CSV files: compressed, upper-case, reordered, nested and header-only files."""
 
-import pytest
 import zstandard
 
 from seaway.sources import feed
@@ -50,11 +49,16 @@ def test_reordered_header_binds_by_name(spark, tmp_path):
     assert got.mmsi == "366000004" and got.longitude == -95.1 and got.vessel_name == "Sea Star"
 
 
-def test_mixed_header_orders_fail_instead_of_swapping(spark, tmp_path):
+def test_every_file_binds_its_own_header(spark, tmp_path):
+    # Made-up files: usual order, reversed order in upper case with an unknown and without the last column, an empty one.
     land = tmp_path / "landing"
     land.mkdir()
-    (land / "ais-2025-05-01.csv").write_text(HEADER + "\n" + line("366000001") + "\n")
-    values = line("366000004").split(",")[::-1]
-    (land / "ais-2025-05-05.csv").write_text(",".join(FEED_FIELDS[::-1]) + "\n" + ",".join(values) + "\n")
-    with pytest.raises(Exception):
-        feed.scan_directory(spark, str(land)).collect()
+    (land / "ais-2025-05-01.csv").write_text(HEADER + "\n" + line("366000001", name='" ""Sea"", Star "') + "\n\n")
+    values = line("366000004").split(",")[:-1][::-1]
+    (land / "ais-2025-05-05.csv").write_text(
+        ",".join(["extra", *FEED_FIELDS[:-1][::-1]]).upper() + "\n" + ",".join(["x", *values]) + "\n")
+    (land / "ais-2025-05-06.csv").write_text("")
+    rows = {r.mmsi: r for r in feed.scan_directory(spark, str(land)).collect()}
+    assert set(rows) == {"366000001", "366000004"}
+    assert rows["366000001"].vessel_name == ' "Sea", Star ' and rows["366000001"].transceiver == "A"
+    assert rows["366000004"].longitude == "-95.1" and rows["366000004"].transceiver is None and rows["366000004"].imo is None

@@ -1,94 +1,140 @@
-"""The daily batch: ingest, profile, clean, refresh the store, cluster, build and export marts.
+"""The daily batch: load, profile, clean, merge into the store, cluster, build and export marts.
 
-Steps run in order and the batch stops at the first failure, so no step ever
-reads a half-built input.  Each step writes its own folder below
-``out_root``; the returned log says what each step wrote.
+Steps run in order and the batch fails at the first failing step, so no step
+ever reads a half-built input.  Every step reads what earlier ones stored:
+only days loaded in this run are profiled and cleaned, and they are merged by
+report key into the reports of earlier runs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seaway.operators import cleaning, profiling
-from seaway.operators.store import stamp_loaded
+from seaway.operators.store import stamp_loaded, upsert_reports
 from seaway.plans import clustering, ingest, marts
-from seaway.plans import store as store_plan
-from seaway.schema import FEED_FIELDS, STORE_COLUMNS
-from seaway.sources.sinks import write_parquet
-
-log = logging.getLogger(__name__)
+from seaway.plans.reports import report
+from seaway.schema import FEED_FIELDS, RAW_COLUMNS, STORE_COLUMNS, store_schema
+from seaway.sources.published import publish_table, publish_tables, published_table
 
 LOG_SCHEMA = "step string, status string, output string, rows bigint, seconds double, error string"
+STORE = "cleaned"
 
 
-def run_daily_batch(spark: SparkSession, feed: DataFrame, listing: DataFrame, ledger: DataFrame,
-                    store: DataFrame, out_root: str, start: str, end: str, run_time: str,
-                    raise_on_failure: bool = False) -> DataFrame:
-    """Run every step in order, stopping at the first failure; one log row per step run."""
-    entries: list[tuple] = []
-    paths = {
-        "raw": f"{out_root}/raw", "ledger": f"{out_root}/ledger", "profile": f"{out_root}/profile",
-        "processed": f"{out_root}/processed", "store": f"{out_root}/store", "ml": f"{out_root}/ml",
-        "analytics": f"{out_root}/analytics", "exports": f"{out_root}/exports",
-    }
+def run_batch(spark: SparkSession, load: Callable[[str, str], DataFrame], root: str, run_time: str,
+              store: DataFrame | None = None, raise_on_failure: bool = True) -> DataFrame:
+    """Run every step on the days that ``load`` adds; returns one log row per step run.
+
+    ``load`` gets the paths of the raw table and the ledger and returns the
+    rows loaded per ``file_date``.  Cleaned reports are merged into the ones
+    published below ``root``, at first into ``store`` if given.  A run without
+    new days rebuilds clusters, marts and exports from the stored reports.
+    ``raise_on_failure`` set to false returns the log up to the failed step
+    instead of raising its error.
+    """
+    raw, ledger, tables = f"{root}/raw", f"{root}/ledger", f"{root}/tables"
+    days: list[dt.date] = []
+
+    def new_reports() -> DataFrame:
+        return ingest.loaded_reports(spark, raw, ledger).where(F.col("file_date").isin(days)).select(*RAW_COLUMNS)
+
+    def stored_reports() -> DataFrame:
+        earlier = published_table(spark, tables, STORE)
+        if earlier is None:
+            earlier = spark.createDataFrame([], store_schema()) if store is None else store
+        return earlier.select(*STORE_COLUMNS)
 
     def do_ingest() -> int:
-        ledger.write.mode("overwrite").parquet(paths["ledger"])
-        loaded = ingest.ingest_new_days(spark, feed, listing, spark.read.parquet(paths["ledger"]),
-                                        paths["raw"], paths["ledger"], start, end,
-                                        dt.datetime.fromisoformat(run_time))
-        return sum(r.rows_loaded for r in loaded.collect())
+        loaded = load(raw, ledger).collect()  # one row per day
+        days.extend(r["file_date"] for r in loaded)
+        return sum(r["rows_loaded"] for r in loaded)
 
     def do_profile() -> int:
-        write_parquet(profiling.profile_table(cleaning.typed_reports(feed), FEED_FIELDS), paths["profile"])
-        return spark.read.parquet(paths["profile"]).count()
+        if not days:
+            return 0
+        profile = publish_table(profiling.profile_table(cleaning.typed_reports(new_reports()), FEED_FIELDS), tables, "profile")
+        report(profile.toPandas().to_string(index=False))  # one row per column of the feed
+        return profile.count()
 
     def do_clean() -> int:
-        if feed.limit(1).count() == 0:
-            raise ValueError("no raw reports to clean")
-        write_parquet(cleaning.clean_reports(feed), f"{paths['processed']}/cleaned")
-        write_parquet(cleaning.quarantine_rejected_reports(feed), f"{paths['processed']}/quarantine")
-        return spark.read.parquet(f"{paths['processed']}/cleaned").count()
+        if not days:
+            return 0
+        if new_reports().isEmpty():
+            raise ValueError("no raw reports to clean in the loaded days")
+        written = publish_tables(spark, tables, {
+            "new_reports": stamp_loaded(cleaning.clean_reports(new_reports()), run_time),
+            "quarantine": cleaning.quarantine_rejected_reports(new_reports())})
+        return written["new_reports"].count()
 
     def do_store() -> int:
-        store_plan.layout_by_report_date(store, paths["store"])
-        cleaned = spark.read.parquet(f"{paths['processed']}/cleaned")
-        store_plan.replace_report_dates(stamp_loaded(cleaned, run_time), paths["store"])
-        return spark.read.parquet(paths["store"]).count()
-
-    def refreshed_store() -> DataFrame:
-        return spark.read.parquet(paths["store"]).select(*STORE_COLUMNS)
+        if not days:
+            return stored_reports().count()
+        new = published_table(spark, tables, "new_reports")
+        return publish_table(upsert_reports(stored_reports(), new), tables, STORE).count()
 
     def do_cluster() -> int:
-        return clustering.cluster_reports_kmeans(spark, refreshed_store(), paths["ml"]).count()
+        return clustering.cluster_reports_kmeans(spark, stored_reports(), tables).count()
 
     def do_marts() -> int:
-        built = marts.build_traffic_marts(spark, refreshed_store(), paths["analytics"])
-        return sum(r.row_count for r in built.collect())
+        return sum(r.row_count for r in marts.build_traffic_marts(spark, stored_reports(), tables).collect())
 
     def do_export() -> int:
-        exported = marts.export_marts(spark, paths["analytics"], paths["exports"])
-        return sum(r.rows_written for r in exported.collect())
+        return sum(r.rows_written for r in marts.export_marts(spark, tables, f"{root}/exports").collect())
 
     steps = [
-        ("ingest", do_ingest, paths["raw"]), ("profile", do_profile, paths["profile"]),
-        ("clean", do_clean, paths["processed"]), ("store", do_store, paths["store"]),
-        ("cluster", do_cluster, paths["ml"]), ("marts", do_marts, paths["analytics"]),
-        ("export", do_export, paths["exports"]),
+        ("ingest", do_ingest, raw), ("profile", do_profile, f"{tables}/profile"), ("clean", do_clean, f"{tables}/new_reports"),
+        ("store", do_store, f"{tables}/{STORE}"), ("cluster", do_cluster, f"{tables}/{clustering.RESULTS}"),
+        ("marts", do_marts, tables), ("export", do_export, f"{root}/exports"),
     ]
+    entries: list[tuple] = []
     for name, step, output in steps:
         begun = time.time()
         try:
             rows = step()
-        except Exception as exc:
-            entries.append((name, "failed", output, None, round(time.time() - begun, 3), str(exc)))
-            log.error("batch step %s failed: %s", name, exc)
+        except Exception as error:
+            report(f"batch step {name} failed: {error}")
             if raise_on_failure:
                 raise
+            entries.append((name, "failed", output, None, round(time.time() - begun, 3), str(error)))
             break
         entries.append((name, "succeeded", output, int(rows), round(time.time() - begun, 3), None))
+        report(f"batch step {name}: {rows} rows in {entries[-1][4]} s")
     return spark.createDataFrame(entries, LOG_SCHEMA)
+
+
+def run_daily_batch(spark: SparkSession, feed: DataFrame, listing: DataFrame, ledger: DataFrame,
+                    store: DataFrame, out_root: str, start: str, end: str, run_time: str,
+                    raise_on_failure: bool = True) -> DataFrame:
+    """The batch over a decoded feed: load the landed days of a range that ``ledger`` doesn't know as loaded."""
+    def load(raw: str, ledger_table: str) -> DataFrame:
+        ledger.write.parquet(ledger_table)
+        return ingest.ingest_new_days(spark, feed, listing, ingest.read_ledger(spark, ledger_table), raw, ledger_table,
+                                      start, end, dt.datetime.fromisoformat(run_time))
+
+    return run_batch(spark, load, out_root, run_time, store, raise_on_failure)
+
+
+def run_folder_batch(spark: SparkSession, folder: str, root: str, run_time: str) -> DataFrame:
+    """The batch from a landing folder of daily files; a later run loads only days that are new by then.
+
+    Returns the datasets written: ``dataset``, ``row_count`` and ``reports``,
+    the position reports that its rows stand for.
+    """
+    run_batch(spark, lambda raw, ledger: ingest.load_new_files(
+        spark, folder, raw, ledger, dt.datetime.fromisoformat(run_time)), root, run_time)
+    one = F.count(F.lit(1))
+    datasets = {"raw": (ingest.loaded_reports(spark, f"{root}/raw", f"{root}/ledger"), one)}
+    datasets |= {name: (published_table(spark, f"{root}/tables", stored), one)
+                 for name, stored in (("cleaned", STORE), ("clusters", clustering.RESULTS))}
+    datasets |= {name: (published_table(spark, f"{root}/tables", name), marts.reports_in(name)) for name in marts.MART_NAMES}
+    counted = [df.agg(F.lit(name).alias("dataset"), one.alias("row_count"), F.coalesce(reports, F.lit(0)).alias("reports"))
+               for name, (df, reports) in datasets.items()]
+    out = counted[0]
+    for df in counted[1:]:
+        out = out.union(df)
+    return out

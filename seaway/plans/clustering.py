@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import clustering as ml
-from seaway.sources.sinks import register_views, write_csv, write_parquet
+from seaway.plans.reports import report
+from seaway.sources.published import publish_table
+from seaway.sources.sinks import register_views, write_csv
 
-log = logging.getLogger(__name__)
+RESULTS = "kmeans_results"
 
 
 def fit_model(store: DataFrame, k: int = ml.K):
@@ -49,17 +49,16 @@ def cluster_reports_kmeans(spark: SparkSession, store: DataFrame, out_root: str,
     try:
         labelled_train = train_z.withColumn("vessel_cluster", ml.nearest_centre(centres))
         quality = ml.silhouette(labelled_train).first()
-        log.info("silhouette %s over %s training rows", quality["silhouette"], quality["points"])
+        report(f"silhouette {quality['silhouette']} over {quality['points']} training rows")
         for r in ml.cluster_counts(labelled_train, name="observations").orderBy("vessel_cluster").collect():
-            log.info("training cluster %s: %s rows", r["vessel_cluster"], r["observations"])
+            report(f"training cluster {r['vessel_cluster']}: {r['observations']} rows")
         for r in ml.cluster_profiles(labelled_train).orderBy("vessel_cluster").collect():
-            log.info("cluster profile %s", r.asDict())
+            report(f"cluster profile {r.asDict()}")
     finally:
         train.unpersist()
     labelled = ml.score_reports(ml.ml_eligible_reports(store), scaling, centres).withColumn(
         "vessel_cluster", F.col("vessel_cluster").cast("int"))
-    write_parquet(labelled, f"{out_root}/kmeans_results")
-    written = spark.read.parquet(f"{out_root}/kmeans_results")
+    written = publish_table(labelled, out_root, RESULTS)
     write_csv(ml.cluster_counts(written), f"{out_root}/kmeans_summary")
     return written
 
@@ -71,15 +70,14 @@ def publish_cluster_datasets(spark: SparkSession, labelled: DataFrame, out_root:
     below ``out_root``, replacing earlier ones.  Returns per dataset its rows
     and the labelled reports they stand for.
     """
-    write_parquet(labelled, f"{out_root}/kmeans_results")
-    results = spark.read.parquet(f"{out_root}/kmeans_results")
-    datasets = {"kmeans_results": results}
+    results = publish_table(labelled, out_root, RESULTS)
+    datasets = {RESULTS: results}
     for name, rows in {"kmeans_summary": ml.cluster_counts(results), "vessel_clusters": ml.vessel_main_cluster(results)}.items():
         write_csv(rows, f"{out_root}/{name}")
         datasets[name] = spark.read.schema(rows.schema).option("header", True).option("escape", '"').csv(f"{out_root}/{name}")
     register_views(spark, datasets)
     n = F.count(F.lit(1))
-    reports = {"kmeans_results": n, "kmeans_summary": F.sum("observation_count"), "vessel_clusters": F.sum("reports")}
+    reports = {RESULTS: n, "kmeans_summary": F.sum("observation_count"), "vessel_clusters": F.sum("reports")}
     counted = [df.agg(F.lit(name).alias("dataset"), n.alias("row_count"), F.coalesce(reports[name], F.lit(0)).alias("reports"))
                for name, df in datasets.items()]
     return counted[0].union(counted[1]).union(counted[2])

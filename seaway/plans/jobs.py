@@ -10,7 +10,6 @@ fresh folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +19,14 @@ from seaway.operators import register, tracks, traffic, voyages
 from seaway.plans import clustering as cluster_job
 from seaway.plans import batch, ingest, marts
 from seaway.plans import store as store_plan
+from seaway.plans.reports import report
 from seaway.plans.workspace import run_folder
 from seaway.schema import DOUBLE_FIELDS, FEED_FIELDS, RAW_COLUMNS, STORE_COLUMNS
 from seaway.sources import landing
-from seaway.sources.sinks import write_csv, write_parquet
+from seaway.sources.published import name_tables, publish_table, publish_tables
+from seaway.sources.sinks import single_part, write_csv
 from seaway.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Date range and run time of the incremental jobs over the stored feed.
 FEED_START = "2025-05-01"
 FEED_END = "2025-05-28"
@@ -146,36 +145,31 @@ def clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_cleaned(spark, raw, out)
 
 
-def publish_cleaned(spark: SparkSession, raw: DataFrame, out_root: str,
-                    quarantine: bool = False) -> DataFrame:
+def publish_cleaned(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     """Write the cleaned table in one commit, replacing the previous one, and return it.
 
     An empty feed is an error, so an old cleaned table is never silently
     replaced by nothing.  Row totals before and after are observed during the
-    write itself, with no extra pass, and logged; ``cleaning_audit_by_file``
-    breaks them down per file.  With ``quarantine`` the rejected rows are
-    written beside the cleaned table.
+    write itself, with no extra pass, and reported; ``cleaning_audit_by_file``
+    breaks them down per file.
     """
     if raw.limit(1).count() == 0:
         raise ValueError("no raw reports to clean; the previous cleaned table is kept")
     before, after = Observation("feed"), Observation("cleaned")
     counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
     cleaned = cleaning.clean_reports(counted).observe(after, F.count(F.lit(1)).alias("rows"))
-    write_parquet(cleaned, f"{out_root}/cleaned")
-    if quarantine:
-        write_parquet(cleaning.quarantine_rejected_reports(raw), f"{out_root}/quarantine")
-    written = spark.read.parquet(f"{out_root}/cleaned")
+    written = publish_table(cleaned, out_root, "cleaned")
     n_before, n_after = before.get["rows"], after.get["rows"]
-    log.info("cleaning kept %d of %d rows (%.2f%% removed)", n_after, n_before,
-             100.0 * (n_before - n_after) / n_before)
+    report(f"cleaning kept {n_after} of {n_before} rows ({100.0 * (n_before - n_after) / n_before:.2f}% removed)")
     return written
 
 
 def quarantine_rejected_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the feed, write the rejected raw rows as their own table beside it, return them."""
     out = run_folder(spark, "clean_reports")
-    publish_cleaned(spark, _raw(spark, tables_dir), out, quarantine=True)
-    return spark.read.parquet(f"{out}/quarantine")
+    raw = _raw(spark, tables_dir)
+    publish_cleaned(spark, raw, out)
+    return publish_table(cleaning.quarantine_rejected_reports(raw), out, "quarantine")
 
 
 def rejection_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,8 +213,8 @@ def profile_reports_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report_layout(store: DataFrame) -> None:
-    log.info("cleaned table schema: %s", store.schema.simpleString())
-    log.info("non-empty scan partitions: %d", profiling.non_empty_partitions(store))
+    report(f"cleaned table schema: {store.schema.simpleString()}")
+    report(f"non-empty scan partitions: {profiling.non_empty_partitions(store)}")
 
 
 def inspect_cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,9 +372,7 @@ def score_reports_stored_model(spark: SparkSession, tables_dir: str) -> DataFram
     """Every eligible report labelled with its nearest stored centre, written as Parquet."""
     scaling, centres = _stored_model(spark, tables_dir)
     scored = ml.score_reports(ml.ml_eligible_reports(_store(spark, tables_dir)), scaling, centres)
-    out = run_folder(spark, "scored_reports")
-    write_parquet(scored, out)
-    return spark.read.parquet(out)
+    return publish_table(scored, run_folder(spark, "clusters"), "scored_reports")
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,3 +488,23 @@ def publish_cluster_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaling, centres = _stored_model(spark, tables_dir)
     labelled = ml.score_reports(ml.ml_eligible_reports(_store(spark, tables_dir)), scaling, centres)
     return cluster_job.publish_cluster_datasets(spark, labelled, run_folder(spark, "cluster_datasets"))
+
+
+def publish_sql_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the store, its marts and the stored model's clusters as lasting tables that SQL finds by name.
+
+    Returns per table its rows and the reports they stand for, as a new session reads them.
+    """
+    scaling, centres = _stored_model(spark, tables_dir)
+    root = run_folder(spark, "sql_tables")
+    store = publish_table(_store(spark, tables_dir), root, "ais")
+    labelled = publish_table(ml.score_reports(ml.ml_eligible_reports(store), scaling, centres), root, cluster_job.RESULTS)
+    tables = {name: single_part(df, marts.mart_order(name)) for name, df in marts.mart_frames(store).items()}
+    tables |= {"kmeans_summary": ml.cluster_counts(labelled), "vessel_clusters": ml.vessel_main_cluster(labelled)}
+    publish_tables(spark, root, tables)
+    session, n = spark.newSession(), F.count(F.lit(1))
+    reports = {name: marts.reports_in(name) for name in marts.MART_NAMES}
+    reports |= {"kmeans_summary": F.sum("observation_count"), "vessel_clusters": F.sum("reports")}
+    counted = [(name, *session.table(name).agg(n, F.coalesce(reports.get(name, n), F.lit(0))).first())
+               for name in name_tables(spark, root)]
+    return spark.createDataFrame(counted, "table_name string, row_count bigint, reports bigint")

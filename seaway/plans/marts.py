@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import traffic
-from seaway.sources.sinks import register_views, write_csv, write_single_parquet
+from seaway.plans.reports import report
+from seaway.sources.published import publish_tables, published_table
+from seaway.sources.sinks import register_views, single_part, write_csv
 
 MART_NAMES = ("daily_traffic", "hourly_traffic", "vessel_summary", "geographic_traffic")
 PREVIEW_ROWS = 5
 
-log = logging.getLogger(__name__)
-
 
 def mart_order(name: str) -> list[Column]:
     """Row order of a mart as stored and exported; other datasets keep their order."""
@@ -40,36 +39,33 @@ def mart_frames(cleaned: DataFrame, exact: bool = False) -> dict[str, DataFrame]
     }
 
 
-def build_traffic_marts(spark: SparkSession, cleaned: DataFrame, out_root: str,
-                        exact: bool = False, show: bool = False) -> DataFrame:
-    """Write each mart as one ordered Parquet file, register it as a view, report row counts.
+def reports_in(name: str) -> Column:
+    """The reports that all rows of a mart stand for."""
+    return F.sum("observation_count" if name == "vessel_summary" else "total_records")
+
+
+def build_traffic_marts(spark: SparkSession, cleaned: DataFrame, out_root: str, exact: bool = False) -> DataFrame:
+    """Publish each mart as one ordered Parquet file, register it as a view, report row counts and first rows.
 
     Each mart reads only its own columns of the cleaned table and combines
-    them on every task before its shuffle.
+    them on every task before its shuffle.  All four become current together.
     """
+    frames = {name: single_part(df, mart_order(name)) for name, df in mart_frames(cleaned, exact).items()}
+    published = publish_tables(spark, out_root, frames)
     counts = []
-    published = {}
-    for name, df in mart_frames(cleaned, exact).items():
-        path = f"{out_root}/{name}"
-        write_single_parquet(df, path, mart_order(name))
-        stored = spark.read.parquet(path)
-        published[name] = stored
+    for name, stored in published.items():
         counts.append((name, stored.count()))
-        if show:
-            stored.show(20, truncate=False)
-        else:
-            log.info("%s: %d rows; first rows %s", name, counts[-1][1],
-                     [tuple(r) for r in stored.limit(PREVIEW_ROWS).collect()])
+        report(f"{name}: {counts[-1][1]} rows\n{stored.limit(PREVIEW_ROWS).toPandas().to_string(index=False)}")
     register_views(spark, published)
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
 def export_marts(spark: SparkSession, src_root: str, dst_root: str,
                  names: Sequence[str] = MART_NAMES) -> DataFrame:
-    """Write each named dataset as a folder holding one header CSV, rows in mart order."""
+    """Write each table published below ``src_root`` as a folder holding one header CSV, rows in mart order."""
     written = []
     for name in names:
-        df = spark.read.parquet(f"{src_root}/{name}")
+        df = published_table(spark, src_root, name)
         order = mart_order(name)
         path = f"{dst_root}/{name}"
         write_csv(df, path, single=True, order=order)

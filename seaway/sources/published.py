@@ -53,7 +53,8 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         rows.write.partitionBy(*partition_by).parquet(f"{root}/{locations[name]}")
     lines = spark.createDataFrame([(name, version, location) for name, location in locations.items()], VERSION_SCHEMA)
     lines.coalesce(1).write.mode("append").parquet(f"{root}/{VERSIONS}")
-    return {name: spark.read.schema(tables[name].schema).parquet(f"{root}/{location}") for name, location in locations.items()}
+    return {name: spark.read.schema(tables[name].schema).parquet(f"{root}/{location}").select(tables[name].columns)
+            for name, location in locations.items()}
 
 
 def publish_table(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

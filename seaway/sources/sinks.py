@@ -1,10 +1,7 @@
-"""Writers for cleaned tables, marts and exports.
+"""Writers of header CSV and names for SQL; ``published`` writes the Parquet tables.
 
-Large tables are written as many part files in one job; only the small marts
-are gathered into a single file, for tools that expect one file per dataset.
-Rows are computed and stored in a folder of their own before a target is
-replaced, so a job that fails while computing leaves the earlier table whole,
-and a table can be replaced by rows read from it.
+Rows are computed and stored in a folder of their own before a CSV export is
+replaced, so a job that fails while computing leaves the earlier one whole.
 """
 
 from __future__ import annotations
@@ -23,46 +20,19 @@ def _computed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a multi-file Parquet dataset."""
-    writer = _computed(df).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add a batch to a Parquet dataset."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions ``df`` holds rows for; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
-def _single_part(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    # All rows of a small mart in one task, sorted there, so the one file keeps the order.
+def single_part(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """All rows of a small table in one task, sorted there, so that they are written as one file in this order."""
     one = df.repartition(1)
     return one.sortWithinPartitions(*order) if order else one
 
 
-def write_single_parquet(df: DataFrame, path: str, order: Sequence[str | Column] = ()) -> None:
-    """Replace a small mart with exactly one Parquet part file, rows in ``order``."""
-    _single_part(_computed(df), order).write.mode("overwrite").parquet(path)
-
-
 def write_csv(df: DataFrame, path: str, single: bool = False, order: Sequence[str | Column] = ()) -> None:
     """Replace a header CSV dataset; ``single`` gathers it into one file.
 
     Surrounding spaces are kept and quotes inside a field are doubled.
     """
     df = _computed(df)
-    out = _single_part(df, order) if single else df
+    out = single_part(df, order) if single else df
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

@@ -1,13 +1,17 @@
 """Number parsing, CSV text, cell counts and the choice between copies of a daily file."""
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
 from seaway.functions.parsing import to_double
 from seaway.plans import ingest, jobs
-from seaway.sources.sinks import write_csv, write_parquet
+from seaway.sources.published import name_tables, publish_table, publish_tables, published_table
+from seaway.sources.sinks import write_csv
 
 
 def test_only_decimal_text_reads_as_a_number(spark):
@@ -44,10 +48,25 @@ def test_load_counts_only_its_own_rows(spark, tables_sf001, tmp_path):
 
 
 def test_failed_replacement_keeps_the_earlier_table(spark, tmp_path):
-    path = f"{tmp_path}/table"
-    write_parquet(spark.range(10), path)
+    root = f"{tmp_path}/tables"
+    assert published_table(spark, root, "numbers") is None
+    publish_table(spark.range(10), root, "numbers")
+    name_tables(spark, root)
+    fails = spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("no more"))).alias("id"))
     with pytest.raises(Exception, match="no more"):
-        write_parquet(spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("no more"))).alias("id")), path)
-    assert spark.read.parquet(path).count() == 10
-    write_parquet(spark.read.parquet(path).where("id < 4"), path)
-    assert spark.read.parquet(path).count() == 4
+        publish_tables(spark, root, {"letters": spark.range(3), "numbers": fails})
+    assert published_table(spark, root, "numbers").count() == 10 and published_table(spark, root, "letters") is None
+    publish_table(published_table(spark, root, "numbers").where("id < 4").withColumn("half", F.col("id") / 2), root, "numbers")
+    assert spark.newSession().table("numbers").count() == 10  # a name moves when it is told to
+    name_tables(spark, root)
+    assert spark.newSession().table("numbers").columns == ["id", "half"] and spark.newSession().table("numbers").count() == 4
+
+
+def test_later_applications_find_published_tables(spark, tmp_path):
+    publish_table(spark.range(7), f"{tmp_path}/tables", "seven")
+    program = ("from pyspark.sql import SparkSession\nfrom seaway.sources.published import name_tables\n"
+               "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+               f"name_tables(spark, '{tmp_path}/tables')\nprint('rows', spark.sql('SELECT count(*) FROM seven').first()[0])")
+    out = subprocess.run([sys.executable, "-c", program], capture_output=True, text=True, cwd=tmp_path, timeout=300,
+                         env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert "rows 7" in out.stdout, out.stderr[-2000:]

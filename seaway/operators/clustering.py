@@ -8,9 +8,10 @@ Python in the data path.  Fitting uses MLlib's K-Means on the training sample.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seaway.functions import duckdb_sql as _sql
@@ -23,8 +24,6 @@ K = 4
 KMEANS_SEED = 42
 KMEANS_MAX_ITER = 20
 KMEANS_TOL = 1e-4
-# Models are held on the driver; refuse tables that are not small models.
-MAX_MODEL_ROWS = 10000
 
 Scaling = Mapping[str, tuple[float, float]]
 Centres = Sequence[tuple[int, Sequence[float]]]
@@ -116,9 +115,7 @@ def fit_feature_scaling(train: DataFrame) -> DataFrame:
 
 def load_scaling(scaling: DataFrame) -> dict[str, tuple[float, float]]:
     """The scaling table as {feature: (mean, std)}; it holds one row per feature."""
-    rows = scaling.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("feature scaling table is too large to be a model")
+    rows = scaling.where(F.col("feature").isin(*MOVEMENT_FEATURES)).collect()
     model = {r["feature"]: (r["mean"], r["std"]) for r in rows}
     lacking = [c for c in MOVEMENT_FEATURES if c not in model]
     if lacking:
@@ -128,9 +125,9 @@ def load_scaling(scaling: DataFrame) -> dict[str, tuple[float, float]]:
 
 def load_centres(centres: DataFrame) -> list[tuple[int, list[float]]]:
     """Stored centres as [(cluster_id, [longitude, latitude, sog, cog])], by cluster_id."""
-    rows = centres.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("centre table is too large to be a model")
+    rows = centres.collect()
+    if len({r["cluster_id"] for r in rows}) < len(rows):
+        raise ValueError("centre table repeats a cluster id")
     return sorted((int(r["cluster_id"]), [float(r[c]) for c in MOVEMENT_FEATURES]) for r in rows)
 
 
@@ -199,11 +196,8 @@ def silhouette(z: DataFrame, label: str = "vessel_cluster") -> DataFrame:
     stats_rows = (
         z.groupBy(label)
         .agg(F.count(F.lit(1)).alias("n"), F.sum(norm).alias("q"), *[F.sum(c).alias(c) for c in zc])
-        .limit(MAX_MODEL_ROWS + 1)
-        .collect()
+        .collect()  # one row per cluster
     )
-    if len(stats_rows) > MAX_MODEL_ROWS:
-        raise ValueError("too many clusters for a silhouette")
     if len(stats_rows) < 2:
         return z.agg(F.count(F.lit(1)).alias("points"), F.lit(None).cast("double").alias("silhouette"))
     stats = {r[label]: r for r in stats_rows}
@@ -260,9 +254,44 @@ def fit_kmeans(train_z: DataFrame, k: int = K, seed: int = KMEANS_SEED,
     return [(i, v) for i, v in enumerate(centres)]
 
 
-def centres_frame(spark: SparkSession, centres: Centres) -> DataFrame:
-    rows = [(int(i), *map(float, v)) for i, v in centres]
-    return spark.createDataFrame(rows, "cluster_id int, longitude double, latitude double, sog double, cog double")
+def moved_centres(train_z: DataFrame, centres: Centres, max_iter: int = KMEANS_MAX_ITER, tol: float = KMEANS_TOL) -> Centres:
+    """Centres after moving each to the mean of its nearest rows until none moves more than ``tol``.
+
+    A centre without rows stays where it is.
+    """
+    means = [F.avg(z_name(c)) for c in MOVEMENT_FEATURES]
+    for _ in range(max_iter):
+        found = {r[0]: list(r[1:]) for r in train_z.groupBy(nearest_centre(centres).alias("id")).agg(*means).collect()}
+        after = [(i, found.get(i, list(v))) for i, v in centres]
+        still = all(math.dist(v, w) <= tol for (_, v), (_, w) in zip(centres, after, strict=True))
+        centres = after
+        if still:
+            break
+    return centres
+
+
+def keep_ids(centres: Centres, stored: Centres) -> Centres:
+    """Give ``centres`` the ids of ``stored`` by the pairing with the smallest sum of squared distances.
+
+    On a tie every centre keeps its own id.  The work doubles with every
+    cluster, which is no matter for the few that movement has.
+    """
+    ids = [i for i, _ in stored]
+    cost = [[math.dist(v, w) ** 2 for _, w in stored] for _, v in centres]
+    # Cheapest way to pair the first centres with each set of stored ones, a bit for each.
+    best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
+    for row in cost:
+        after: dict[int, tuple[float, list[int]]] = {}
+        for used, (total, pairs) in best.items():
+            for j, c in enumerate(row):
+                new = used | 1 << j
+                if new != used and (new not in after or total + c < after[new][0]):
+                    after[new] = (total + c, [*pairs, j])
+        best = after
+    total, pairs = best[(1 << len(ids)) - 1]
+    if sum(cost[j][j] for j in range(len(ids))) <= total:
+        pairs = list(range(len(ids)))
+    return sorted((ids[j], v) for j, (_, v) in zip(pairs, centres, strict=True))
 
 
 

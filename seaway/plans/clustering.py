@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from seaway.sources.published import publish_table
 from seaway.sources.sinks import register_views, write_csv
 
 RESULTS = "kmeans_results"
+CENTRES = "cluster_centres"
 
 
 def fit_model(store: DataFrame, k: int = ml.K):
@@ -81,3 +84,21 @@ def publish_cluster_datasets(spark: SparkSession, labelled: DataFrame, out_root:
     counted = [df.agg(F.lit(name).alias("dataset"), n.alias("row_count"), F.coalesce(reports[name], F.lit(0)).alias("reports"))
                for name, df in datasets.items()]
     return counted[0].union(counted[1]).union(counted[2])
+
+
+def refit_clusters(spark: SparkSession, store: DataFrame, scaling: ml.Scaling, stored: ml.Centres, root: str) -> DataFrame:
+    """Move the stored centres to where today's reports lie; groups that persist keep their ids.
+
+    Every eligible report counts.  The features are standardised and stored
+    once, and each round sends one sum per cluster and task.  The new centres
+    are published below ``root`` as the start of the next refit, and only once
+    the fit is complete.
+    """
+    rows = publish_table(ml.standardize_features(ml.ml_eligible_reports(store), scaling), root, "refit_features")
+    centres = ml.moved_centres(rows, stored)
+    named = ml.keep_ids(centres, stored)
+    sizes = {r["id"]: r["count"] for r in rows.groupBy(ml.nearest_centre(named).alias("id")).count().collect()}
+    start = dict(stored)
+    out = [(i, *v, sizes.get(i, 0), math.dist(v, start[i])) for i, v in named]
+    return publish_table(spark.createDataFrame(
+        out, "cluster_id bigint, longitude double, latitude double, sog double, cog double, size bigint, moved double"), root, CENTRES)

@@ -267,6 +267,11 @@ def sample_reports_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.random_sample(_store(spark, tables_dir))
 
 
+def sample_reports_fixed_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable sample of exactly 1000 stored reports, or all of fewer."""
+    return sampling.fixed_size_sample(_store(spark, tables_dir))
+
+
 # Traffic marts
 
 def daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,6 +337,15 @@ def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.export_marts(spark, f"{out}/analytics", f"{out}/exports")
 
 
+def update_traffic_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the marts of all loads but the latest, then add the latest load to them from its own reports."""
+    store, root = _store(spark, tables_dir), run_folder(spark, "updated_marts")
+    latest = store.agg(F.max("loaded_at").alias("latest")).first()["latest"]
+    is_new = F.col("loaded_at").eqNullSafe(F.lit(latest).cast("timestamp_ntz"))
+    marts.add_load_to_marts(spark, store.where(~is_new), f"before {latest}", root)
+    return marts.add_load_to_marts(spark, store.where(is_new), str(latest), root)
+
+
 # Clustering
 
 def ml_eligible_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +382,12 @@ def cluster_reports_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_job.cluster_reports_kmeans(spark, _store(spark, tables_dir), out)
 
 
+def refit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the stored centres on all eligible reports, keeping the ids of groups that persist."""
+    scaling, centres = _stored_model(spark, tables_dir)
+    return cluster_job.refit_clusters(spark, _store(spark, tables_dir), scaling, centres, run_folder(spark, "refit"))
+
+
 def score_reports_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every eligible report labelled with its nearest stored centre, written as Parquet."""
     scaling, centres = _stored_model(spark, tables_dir)

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaway.operators import traffic
+from seaway.operators import stored_marts, traffic
 from seaway.plans.reports import report
 from seaway.sources.published import publish_tables, published_table
 from seaway.sources.sinks import register_views, single_part, write_csv
 
 MART_NAMES = ("daily_traffic", "hourly_traffic", "vessel_summary", "geographic_traffic")
 PREVIEW_ROWS = 5
+# Stored parts of the marts that loads are added to, and the loads they hold.
+PARTS, LOADS = "traffic_parts", "traffic_loads"
 
 
 def mart_order(name: str) -> list[Column]:
@@ -71,3 +73,18 @@ def export_marts(spark: SparkSession, src_root: str, dst_root: str,
         write_csv(df, path, single=True, order=order)
         written.append((name, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(written, "mart string, rows_written bigint")
+
+
+def add_load_to_marts(spark: SparkSession, reports: DataFrame, load: str, root: str) -> DataFrame:
+    """Add the reports of one load to the daily, hourly and map-cell marts stored below ``root``.
+
+    Earlier reports are not read again.  The marts and the list of loads in
+    them change together, so a load that is added again changes nothing.
+    Returns the updated marts.
+    """
+    parts, loads = published_table(spark, root, PARTS), published_table(spark, root, LOADS)
+    if loads is None or loads.where(F.col("load") == load).isEmpty():
+        new, name = stored_marts.mart_parts(reports), spark.createDataFrame([(load,)], "load string")
+        merged = new if parts is None else stored_marts.merge_parts(parts.unionByName(new))
+        parts = publish_tables(spark, root, {PARTS: merged, LOADS: name if loads is None else loads.union(name)})[PARTS]
+    return stored_marts.marts_from_parts(parts)

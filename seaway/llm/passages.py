@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.llm.sharing import shared_keys
-from seaway.llm.text import byte_slices, find_words, window_hashes
+from seaway.llm.text import byte_slices, find_words, text_bytes, window_hashes
 from seaway.plans.workspace import run_folder
 from seaway.sources.tables import read_table
 
@@ -72,20 +72,25 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each text that no repeated window covers, joined by single spaces."""
+    """Each text without the words that repeated windows cover; all else, white space included, stays as it is."""
     for batch in byte_slices(batches, "text"):
         words = find_words(batch.column("text"))
-        kept, n_words, n_removed = [], np.diff(words.rows), []
+        kept, n_words, n_removed, offsets = [], np.diff(words.rows), [], text_bytes(batch.column("text"))[1]
         for a, b, windows in zip(words.rows[:-1], words.rows[1:], batch.column("windows"), strict=True):
             change = np.zeros(b - a + 1, np.int64)
             if windows.is_valid:
                 at = np.unique(windows.values.to_numpy())
                 change[at] += 1
                 change[at + WINDOW_WORDS] -= 1
-            keep = a + np.flatnonzero(np.cumsum(change[:-1]) == 0)
-            n_removed.append(int(b - a) - len(keep))
-            raw = words.data
-            kept.append(b" ".join([raw[s:e].tobytes() for s, e in zip(words.starts[keep].tolist(), words.ends[keep].tolist(), strict=True)]))
+            gone = np.cumsum(change[:-1]) > 0
+            n_removed.append(int(gone.sum()))
+            # Runs of removed words go with the white space before them.
+            edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+            first, end = a + edges[::2], a + edges[1::2]
+            low, high = offsets[len(kept) : len(kept) + 2]
+            begins = [low, *words.ends[end - 1]]
+            ends = [*np.where(first > a, words.ends[first - 1], low), high]
+            kept.append(b"".join([words.data[s:e].tobytes() for s, e in zip(begins, ends, strict=True)]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("others"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
              pa.array(kept, pa.binary()).cast(pa.string())], ["others", "n_words", "n_removed", "kept"])
@@ -93,7 +98,8 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums = [hashlib.sha256(t.encode()).hexdigest() for t in batch.column("text").to_pylist()]
+        # bytes.split parts words at the same six separators.
+        sums = [hashlib.sha256(b" ".join(t.encode().split())).hexdigest() for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
 
@@ -112,9 +118,9 @@ def remove_repeated_passages(docs: DataFrame, text_column: str = "text") -> Data
     """Take passages that occur more than once out of every text; adds ``n_words`` and ``n_removed``.
 
     A word goes if a window of 35 words that holds it also starts elsewhere,
-    in the same text or another; the input decides, not what is left.  The text
-    becomes its other words, joined by single spaces; NULL becomes empty.  Rows
-    that repeat a long text lose it in every copy.  Columns named like the
+    in the same text or another; the input decides, not what is left.  Removed
+    words go with the white space before them and all else stays as it is;
+    NULL becomes empty.  Rows that repeat a long text lose it in every copy.  Columns named like the
     added ones are replaced.
     """
     docs = docs.drop("n_words", "n_removed")

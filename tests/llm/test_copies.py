@@ -68,7 +68,16 @@ def test_repeated_passages_equal_brute_force(spark):
     found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in out.collect()}
     for i, w in enumerate(words):
         gone = {j for k in range(len(w) - 34) if seen[tuple(w[k : k + 35])] > 1 for j in range(k, k + 35)}
-        assert found[i] == (len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone))
+        assert found[i][:2] == (len(w), len(gone)) and WORD.findall(found[i][2]) == [x for j, x in enumerate(w) if j not in gone]
+        if not gone:
+            assert found[i][2] == (texts[i] or "")
+
+
+def test_removed_passages_leave_the_layout(spark):
+    passage = " \n".join(map(str, range(40)))
+    rows = [(1, f"\tone\n\n  two\n{passage}  three\n"), (2, passage), (3, f"{passage}\n\nend ")]
+    left = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: "\tone\n\n  two  three\n", 2: "", 3: "\n\nend "}
 
 
 def test_passages_of_odd_tables(spark, tables_odd):

@@ -11,9 +11,13 @@ from seaway.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: NULL texts and those without letters."""
+    """Drop documents whose language can't be told: NULL texts and those without letters.
+
+    Without labelled documents no language can be learned, and texts with letters stay.
+    """
     found = language.identify_languages(docs, language.document_profiles(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    known = (F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")
+    return found.where(known).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,12 +26,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows are told apart by a hash of id and text, so repeated and missing ids
     name no other row; of rows that repeat both, one stays.
     """
-    numbered = docs.withColumn("number", F.xxhash64("doc_id", "text"))
-    groups = similarity.near_copies(numbered, "number").distinct()
-    ids = numbered.select("number", "doc_id").distinct()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
-    kept = groups.join(ids, "number").groupBy("component_id").agg(F.min(order)["number"].alias("number"))
-    return numbered.dropDuplicates(["number"]).join(kept.select("number"), "number", "left_semi").select(docs.columns)
+    number = "_".join(["number", *docs.columns])  # longer than any column's name, so unlike all
+    numbered = docs.withColumn(number, F.xxhash64("doc_id", "text"))
+    groups = similarity.near_copies(numbered, number).distinct()
+    ids = numbered.select(number, "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    kept = groups.join(ids, number).groupBy("component_id").agg(F.min(order)[number].alias(number))
+    return numbered.dropDuplicates([number]).join(kept.select(number), number, "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

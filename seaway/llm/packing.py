@@ -133,6 +133,7 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, lengths: Sequence[int] = SE
         for batch in byte_slices(batches, "text"):
             tokens = encoder.lengths(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens + (tokens > 0))], ["doc_id", "size"])
+        encoder.forget()  # later stages of a pipeline run in the same workers
 
     return _pack_rows(docs.select("doc_id", "text"), count, lengths)
 

@@ -63,11 +63,13 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered = remembered
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give up the remembered pieces and their memory."""
         self._slots: dict[str, int] = {}
         self._starts, self._ids, self._n_ids = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32), 0
+        pa.default_memory_pool().release_unused()
 
     def _learn(self, pieces: list[str]) -> None:
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -88,7 +90,7 @@ class PieceEncoder:
         coded = pieces.dictionary_encode()
         different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._slots) > self._remembered:
-            self._forget()
+            self.forget()
         if new := [p for p in different if p not in self._slots]:
             self._learn(new)
         slots = np.fromiter(map(self._slots.__getitem__, different), np.int64, len(different))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seaway.operators import profiling, sampling, traffic
 from seaway.plans import jobs, marts
 from seaway.schema import STORE_COLUMNS
+from seaway.sources.published import current_locations, published_table
 from seaway.sources.tables import read_table
 
 
@@ -79,11 +80,11 @@ def test_published_marts(spark, tables_sf001, tmp_path):
               marts.build_traffic_marts(spark, _store(spark, tables_sf001), out).collect()}
     assert set(counts) == set(marts.MART_NAMES)
     for name in marts.MART_NAMES:
-        assert len(glob.glob(os.path.join(out, name, "part-*.parquet"))) == 1
+        assert len(glob.glob(os.path.join(current_locations(spark, out)[name], "part-*.parquet"))) == 1
         assert spark.table(name).count() == counts[name]
-    daily = [r.date for r in spark.read.parquet(os.path.join(out, "daily_traffic")).collect()]
+    daily = [r.date for r in published_table(spark, out, "daily_traffic").collect()]
     assert daily == sorted(daily)
-    cells = [r.total_records for r in spark.read.parquet(os.path.join(out, "geographic_traffic")).collect()]
+    cells = [r.total_records for r in published_table(spark, out, "geographic_traffic").collect()]
     assert cells == sorted(cells, reverse=True)
     assert counts["vessel_summary"] == min(20, _store(spark, tables_sf001).select("mmsi").distinct().count())
 
@@ -97,7 +98,7 @@ def test_csv_export_round_trip(spark, tables_sf001, tmp_path):
         assert len(files) == 1
         with open(files[0], encoding="utf-8") as fh:
             lines = fh.read().splitlines()
-        mart = spark.read.parquet(os.path.join(src, name))
+        mart = published_table(spark, src, name)
         assert lines[0].split(",") == mart.columns
         assert len(lines) - 1 == written[name] == mart.count()
         # An empty field is NULL and a quoted empty field is empty text.

@@ -120,11 +120,6 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return first_per_group(df, keys, survivor_order(df, keys))
 
 
-def deduplicate_reports(df: DataFrame, per_file: bool = False) -> DataFrame:
-    """One report per (mmsi, base_date_time) over all files, or within each file with ``per_file``."""
-    return deduplicate(df, REPORT_KEY + (["source_file"] if per_file else []))
-
-
 def dedupe_reports(store: DataFrame) -> DataFrame:
     """One stored report per (mmsi, base_date_time) over all files."""
     return deduplicate(store.select(*STORE_COLUMNS), REPORT_KEY)

@@ -41,11 +41,6 @@ def field_type(name: str) -> T.DataType:
     return T.StringType()
 
 
-def declared_feed_schema() -> T.StructType:
-    """The feed's declared types: doubles, whole numbers and text."""
-    return T.StructType([T.StructField(c, field_type(c), True) for c in FEED_FIELDS])
-
-
 def raw_text_schema() -> T.StructType:
     """Every raw column as text, as a daily CSV holds it."""
     return T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import cleaning, profiling
-from seaway.operators.store import stamp_loaded, upsert_reports
+from seaway.operators.store import stamp_loaded
 from seaway.plans import clustering, ingest, marts
 from seaway.plans.reports import report
+from seaway.plans.store import merge_into_store, publish_store
 from seaway.schema import FEED_FIELDS, RAW_COLUMNS, STORE_COLUMNS, store_schema
 from seaway.sources.published import publish_table, publish_tables, published_table
 
@@ -74,8 +75,9 @@ def run_batch(spark: SparkSession, load: Callable[[str, str], DataFrame], root:
     def do_store() -> int:
         if not days:
             return stored_reports().count()
-        new = published_table(spark, tables, "new_reports")
-        return publish_table(upsert_reports(stored_reports(), new), tables, STORE).count()
+        if published_table(spark, tables, STORE) is None:
+            publish_store(stored_reports(), tables, STORE)
+        return merge_into_store(published_table(spark, tables, "new_reports"), tables, STORE).count()
 
     def do_cluster() -> int:
         return clustering.cluster_reports_kmeans(spark, stored_reports(), tables).count()

@@ -437,14 +437,14 @@ def _new_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_store_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge newly cleaned reports into the store by key, new rows replacing stored ones.
 
-    The merged table is written to a new folder in one commit and read back.
+    The store is laid out in buckets of the report key, as batches keep it, so
+    the merge shuffles the new rows alone.
     """
     out = run_folder(spark, "store_upsert")
     # The merge needs the new rows twice; written first, they are cleaned once.
     _new_store_rows(spark, tables_dir).write.parquet(f"{out}/new")
-    merged = store_ops.upsert_reports(_store(spark, tables_dir), spark.read.parquet(f"{out}/new"))
-    merged.write.parquet(f"{out}/store")
-    return spark.read.parquet(f"{out}/store")
+    store_plan.publish_store(_store(spark, tables_dir), out, "store")
+    return store_plan.merge_into_store(spark.read.parquet(f"{out}/new"), out, "store").select(*STORE_COLUMNS)
 
 
 def rebuild_store_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Profiles of any table: missing values, distinct values, summary statistics, layout.
 
-Every profile is one aggregation over the table, however many columns it has,
-then reshaped from one wide row to one row per column with ``inline``.
+Most profiles are one aggregation over the table, however many columns it has,
+then reshaped from one wide row to one row per column with ``inline``.  Exact
+distinct counts come from the counted values of each column, which can be
+stored and added to when data arrives.
 """
 
 from __future__ import annotations
@@ -50,23 +52,35 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, rsd: floa
     return _long_form(wide, rows)
 
 
+def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every distinct value of every column as text, with its rows: ``column_name``, ``value``, ``n``.
+
+    Each column is counted by a scan of its own that reads nothing else, so no
+    row is copied per column and a frequent value is combined before the
+    shuffle.  Every column has a row for NULL, with ``n`` 0 if it holds none.
+    """
+    columns = list(columns or df.columns)
+    counts = df.sparkSession.createDataFrame([(c, None, 0) for c in columns], "column_name string, value string, n bigint")
+    for c in columns:
+        found = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.unionByName(found.select(F.lit(c).alias("column_name"), F.col("value").cast("string").alias("value"), "n"))
+    return counts
+
+
+def merge_value_counts(counts: DataFrame) -> DataFrame:
+    """The counts of several loads as those of all their rows."""
+    return counts.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+
+
+def profile_from_values(counts: DataFrame) -> DataFrame:
+    """Exact NULL and distinct counts per column, from merged value counts or those of one table."""
+    return counts.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"), F.count("value").alias("distinct_count"))
+
+
 def exact_text_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact NULL and distinct counts per column, values compared as stored."""
-    columns = list(columns or df.columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("null_count"),
-            F.col(f"d{i}").alias("distinct_count"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return _long_form(wide, rows)
+    return profile_from_values(value_counts(df, columns))
 
 
 def inspect_table(df: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seaway.operators import audit, cleaning, clustering as ml, profiling, sampling, store as store_ops
-from seaway.operators import register, tracks, traffic, voyages
+from seaway.operators import legs, ports, register, tracks, traffic, voyages
 from seaway.plans import clustering as cluster_job
-from seaway.plans import batch, ingest, marts
+from seaway.plans import batch, ingest, marts, profiles
 from seaway.plans import store as store_plan
 from seaway.plans.reports import report
 from seaway.plans.workspace import run_folder
@@ -337,13 +337,27 @@ def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.export_marts(spark, f"{out}/analytics", f"{out}/exports")
 
 
-def update_traffic_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the marts of all loads but the latest, then add the latest load to them from its own reports."""
-    store, root = _store(spark, tables_dir), run_folder(spark, "updated_marts")
+def _before_and_latest(store: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """Stored reports of all loads but the latest, those of the latest, and its time."""
     latest = store.agg(F.max("loaded_at").alias("latest")).first()["latest"]
     is_new = F.col("loaded_at").eqNullSafe(F.lit(latest).cast("timestamp_ntz"))
-    marts.add_load_to_marts(spark, store.where(~is_new), f"before {latest}", root)
-    return marts.add_load_to_marts(spark, store.where(is_new), str(latest), root)
+    return store.where(~is_new), store.where(is_new), str(latest)
+
+
+def update_traffic_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the marts of all loads but the latest, then add the latest load to them from its own reports."""
+    before, new, latest = _before_and_latest(_store(spark, tables_dir))
+    root = run_folder(spark, "updated_marts")
+    marts.add_load_to_marts(spark, before, f"before {latest}", root)
+    return marts.add_load_to_marts(spark, new, latest, root)
+
+
+def update_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the values of all loads but the latest, then bring the exact column profile up to date from the latest alone."""
+    before, new, latest = _before_and_latest(_store(spark, tables_dir))
+    root = run_folder(spark, "updated_profile")
+    profiles.add_load_to_profile(spark, before, f"before {latest}", root)
+    return profiles.add_load_to_profile(spark, new, latest, root)
 
 
 # Clustering
@@ -492,6 +506,21 @@ def hourly_vessel_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return voyages.hourly_vessel_positions(read_table(spark, tables_dir, "voyage_reports"))
 
 
+def port_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ports where vessels lie and the voyages between them, as a traffic network."""
+    return ports.port_connections(vessel_voyages(spark, tables_dir))
+
+
+def traffic_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hours that vessels spend in each map cell, whatever their reporting intervals."""
+    return legs.traffic_density(read_table(spark, tables_dir, "voyage_reports"))
+
+
+def vessel_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When, where and how closely vessels under way met."""
+    return legs.vessel_encounters(read_table(spark, tables_dir, "voyage_reports"))
+
+
 def vessel_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vessel's latest known identity, type and size, and when it was first and last seen."""
     return register.vessel_register(_store(spark, tables_dir))

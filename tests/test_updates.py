@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seaway.operators import clustering, sampling, stored_marts, traffic
+from seaway.operators import clustering, profiling, sampling, stored_marts, traffic
 from seaway.plans import clustering as cluster_job
-from seaway.plans import jobs, marts
+from seaway.plans import jobs, marts, profiles
 from seaway.schema import STORE_COLUMNS
 from seaway.sources.published import published_table
 from seaway.sources.tables import read_table
@@ -50,6 +50,23 @@ def test_dividing_reports_into_loads_changes_nothing(spark, store, tmp_path):
     assert published_table(spark, f"{tmp_path}/several", marts.LOADS).count() == 3
 
 
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_updated_profile_equals_distinct_counts_of_all_reports(spark, tables_odd, tables_sf001, data):
+    tables_dir = tables_odd if data == "odd" else tables_sf001
+    everything = read_table(spark, tables_dir, "position_store").select(*STORE_COLUMNS)
+    want = everything.agg(*[f(c).alias(f"{c} {n}") for c in STORE_COLUMNS for n, f in
+                            (("nulls", lambda c: F.count_if(F.col(c).isNull())), ("distinct", F.count_distinct))]).first().asDict()
+    got = jobs.update_column_profile(spark, tables_dir).collect()
+    assert {f"{r['column_name']} {n}": r[c] for r in got for n, c in (("nulls", "null_count"), ("distinct", "distinct_count"))} == want
+
+
+def test_profile_knows_loads_that_repeat(spark, store, tmp_path):
+    first = profiles.add_load_to_profile(spark, store, "one", str(tmp_path)).collect()
+    assert sorted(profiles.add_load_to_profile(spark, store, "one", str(tmp_path)).collect()) == sorted(first)
+    empty = profiling.exact_text_profile(store.limit(0)).collect()
+    assert sorted(tuple(r) for r in empty) == sorted((c, 0, 0) for c in STORE_COLUMNS)
+
+
 def test_empty_load_makes_empty_marts(spark, store):
     assert stored_marts.marts_from_parts(stored_marts.mart_parts(store.limit(0))).isEmpty()
 

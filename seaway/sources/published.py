@@ -72,7 +72,8 @@ def _read_buckets(spark: SparkSession, location: str, key: str, buckets: int) ->
     table = _bucket_table(location)
     if not spark.catalog.tableExists(table):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(location).schema)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION :location",
+                  args={"location": location})
     return spark.table(table)
 
 

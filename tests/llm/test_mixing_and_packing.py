@@ -119,3 +119,9 @@ def test_top_inner_products_of_few_or_no_vectors(spark):
     rows = [tuple(r) for r in topk.top_inner_products(few, few.where("id = 0"), 20).collect()]
     assert sorted(rows) == [(0, 1, 1, 2.0), (0, 2, 2, 0.0)]
     assert topk.top_inner_products(few.limit(0), few, 20).count() == 0
+
+
+def test_the_longest_block_is_found_before_its_vectors_are_read(spark):
+    blocks = spark.createDataFrame([(b"a", 1.0, 5), (b"b", 3.0, 7), (b"c", 3.0, 6)], "vectors binary, longest double, block long")
+    assert topk.longest_block(blocks).asDict() == {"vectors": b"c", "longest": 3.0, "block": 6}
+    assert topk.longest_block(blocks.limit(0)) is None

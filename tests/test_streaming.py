@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seaway.operators import cleaning, traffic
 from seaway.schema import CLEANED_COLUMNS, RAW_COLUMNS
 from seaway.streaming import jobs as S
+from seaway.streaming.tables import upsert_partitions
 
 from .test_cleaning import raw_frame
 
@@ -166,3 +167,25 @@ def test_reports_without_a_day_survive_later_merges(spark, tmp_path):
             raw_frame(spark, [row]).coalesce(1).write.mode("append").parquet(str(landing))
             S.start_clean_stream(spark, str(landing), out, f"{out}-ck", fmt="parquet", state=state).awaitTermination()
         assert {r["base_date_time"] for r in S.read_cleaned(spark, out).collect()} == set(texts)
+
+
+def test_updated_partitions_hold_one_small_file(spark, tmp_path):
+    rows = spark.range(300).select("id", (F.col("id") % 3).cast("string").alias("day")).repartition(8)
+    for _ in range(2):
+        upsert_partitions(spark, rows, str(tmp_path / "table"), rows.schema, ["id"], "day")
+    assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "table").glob("day=*")] == [1, 1, 1]
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 300
+
+
+def test_stream_state_follows_the_size_of_the_cluster(spark, tmp_path):
+    most = 2 * spark.sparkContext.defaultParallelism
+    shuffles = spark.conf.get(S.SHUFFLE_PARTITIONS)
+    raw_frame(spark, [dict(FILES[0][1][0], source_file=FILES[0][0])]).write.parquet(str(tmp_path / "landing"))
+    spark.conf.set(S.SHUFFLE_PARTITIONS, most + 30)
+    try:
+        S.start_latest_position_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck"),
+                                       fmt="parquet").awaitTermination()
+        assert spark.conf.get(S.SHUFFLE_PARTITIONS) == str(most + 30)
+    finally:
+        spark.conf.set(S.SHUFFLE_PARTITIONS, shuffles)
+    assert len([p for p in (tmp_path / "ck" / "state" / "0").iterdir() if p.name.isdigit()]) == most

@@ -64,6 +64,34 @@ def test_vessels_meet_at_the_date_line(spark):
     assert met.ended_at >= BASE + dt.timedelta(minutes=120) and met.closest_metres == 0
 
 
+def test_meetings_equal_comparing_every_minute(spark):
+    # Made-up tracks far north, across the date line, with legs that join at full minutes.
+    rng, rows, places = np.random.default_rng(5), [], {}
+    for v in range(8):
+        times = np.cumsum(rng.integers(10, 50, 9))
+        lats, lons = 84 + rng.random(9) / 8, 179.6 + rng.random(9)
+        rows += [(f"36600000{v}", BASE + dt.timedelta(minutes=int(t)), float(a), float(b if b < 180 else b - 360), 9.0)
+                 for t, a, b in zip(times, lats, lons, strict=True)]
+        places[v] = {m: np.radians([np.interp(m, times, lats), np.interp(m, times, lons)]) for m in range(times[0], times[-1] + 1)}
+    want = set()
+    for a in places:
+        for b in range(a + 1, 8):
+            for m in places[a].keys() & places[b].keys():
+                (lat, lon), (lat2, lon2) = places[a][m], places[b][m]
+                half = np.sin((lat2 - lat) / 2) ** 2 + np.cos(lat) * np.cos(lat2) * np.sin((lon2 - lon) / 2) ** 2
+                if 2 * 6371 / 1.852 * np.arcsin(np.sqrt(half)) <= 1:
+                    want.add((a, b, m))
+    got = [(int(r.mmsi_a[-1]), int(r.mmsi_b[-1]), m) for r in legs.vessel_encounters(spark.createDataFrame(rows, SCHEMA), slices=3).collect()
+           for m in range(int((r.started_at - BASE).total_seconds()) // 60, int((r.ended_at - BASE).total_seconds()) // 60 + 1)]
+    assert len(want) > 20 and len(got) == len(set(got)) and set(got) == want
+
+
+def test_vessels_are_compared_by_pieces_of_legs_not_by_minutes(spark):
+    rows = [("366000001", BASE + dt.timedelta(hours=h), 10.0 + h / 10, 20.0, 9.0) for h in (0, 3, 6)]
+    pieces = legs.leg_pieces(spark.createDataFrame(rows, SCHEMA), 2).collect()
+    assert sum(r["last"] - r["first"] + 1 for r in pieces) == 362 and len(pieces) == 26
+
+
 def test_ports_are_chains_of_touching_cells(spark):
     # Made-up voyages between a long chain of cells, two cells at the date line and one alone.
     chain = [(1.0, i / 10) for i in range(40)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seaway.operators import cleaning, traffic
 from seaway.schema import CLEANED_COLUMNS, RAW_COLUMNS
 from seaway.streaming import jobs as S
-from seaway.streaming.tables import upsert_partitions
+from seaway.streaming.tables import touched_partitions, upsert_partitions
 
 from .test_cleaning import raw_frame
 
@@ -177,6 +177,19 @@ def test_updated_partitions_hold_one_small_file(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == 300
 
 
+def test_touched_partitions_are_found_by_one_look(spark):
+    rows = spark.range(64, numPartitions=64).select((F.col("id") % 40).cast("string").alias("day"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a micro-batch
+    spark.sparkContext.setJobGroup("touched", "partitions of a micro-batch")
+    try:
+        assert sorted(touched_partitions(rows, "day"), key=int) == [str(i) for i in range(40)]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("touched")) == 1
+
+
 def test_stream_state_follows_the_size_of_the_cluster(spark, tmp_path):
     most = 2 * spark.sparkContext.defaultParallelism
     shuffles = spark.conf.get(S.SHUFFLE_PARTITIONS)

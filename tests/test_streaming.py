@@ -190,6 +190,16 @@ def test_touched_partitions_are_found_by_one_look(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("touched")) == 1
 
 
+def test_daily_mart_replaces_changed_days_alone(spark, tmp_path):
+    cleaned, mart = str(tmp_path / "cleaned"), str(tmp_path / "mart")
+    S.replace_partitions(spark, spark.createDataFrame([(5, 2, 1.0, "2025-05-01"), (7, 3, 2.0, "2025-05-02")], S.daily_mart_schema()),
+                         mart, S.daily_mart_schema(), "date")
+    report = cleaning.clean_reports(raw_frame(spark, [dict(FILES[0][1][0], source_file=FILES[0][0])]))
+    S.replace_partitions(spark, report.withColumn(S.DAY_PARTITION, F.lit("2025-05-01")), cleaned, S.cleaned_table_schema(), S.DAY_PARTITION)
+    S.refresh_daily_mart(spark, cleaned, mart, ["2025-05-01", None])
+    assert [tuple(r) for r in S.read_daily_mart(spark, mart).collect()] == [("2025-05-01", 1, 1, 5.0), ("2025-05-02", 7, 3, 2.0)]
+
+
 def test_stream_state_follows_the_size_of_the_cluster(spark, tmp_path):
     most = 2 * spark.sparkContext.defaultParallelism
     shuffles = spark.conf.get(S.SHUFFLE_PARTITIONS)

@@ -24,7 +24,8 @@ from seaway.sources.published import bucket_count, publish_buckets, published_ta
 
 DATE_PARTITION = "report_date"
 KEY_BUCKET = "report_key"
-ROWS_PER_BUCKET = 4_000_000
+# One task sorts and joins a whole bucket, so its memory grows with these rows.
+ROWS_PER_BUCKET = 500_000
 
 
 def _with_date(df: DataFrame) -> DataFrame:
@@ -57,9 +58,9 @@ def _buckets_for(spark: SparkSession, rows: int) -> int:
     return min(max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_BUCKET)), most)
 
 
-def publish_store(store: DataFrame, root: str, name: str) -> DataFrame:
-    """Publish reports below ``root`` in buckets of the report key, ready for merges."""
-    buckets = _buckets_for(store.sparkSession, store.count())
+def publish_store(store: DataFrame, root: str, name: str, room_for: int = 0) -> DataFrame:
+    """Publish reports below ``root`` in buckets of the report key, with room for as many more by merges."""
+    buckets = _buckets_for(store.sparkSession, store.count() + room_for)
     return publish_buckets(_with_key(store).repartition(buckets, KEY_BUCKET), root, name, KEY_BUCKET, buckets)
 
 
@@ -71,13 +72,14 @@ def unmatched_reports(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 def merge_into_store(new_rows: DataFrame, root: str, name: str) -> DataFrame:
     """Merge reports into the store published below ``root`` by key, new rows replacing stored ones.
 
-    The merged store becomes current in one step.  A store that has outgrown
-    its buckets fourfold is dealt into more of them.
+    The merged store becomes current in one step.  A store whose buckets would
+    hold over twice their rows with the new ones is first dealt into more of them.
     """
     spark = new_rows.sparkSession
     stored, buckets = published_table(spark, root, name), bucket_count(spark, root, name)
-    if _buckets_for(spark, stored.count()) > 4 * buckets:
-        stored = publish_store(stored, root, name)
+    more = new_rows.count()
+    if _buckets_for(spark, stored.count() + more) > 2 * buckets:
+        stored = publish_store(stored, root, name, more)
         buckets = bucket_count(spark, root, name)
     new_rows = _with_key(new_rows).repartition(buckets, KEY_BUCKET)
     return publish_buckets(unmatched_reports(stored, new_rows).unionByName(new_rows), root, name, KEY_BUCKET, buckets)

@@ -114,6 +114,13 @@ def test_late_reports_dropped_by_watermark(spark, tmp_path):
     assert got.agg(F.sum("reports")).first()[0] == 8
 
 
+def test_hourly_cells_take_one_batch_for_each_file(spark, tmp_path):
+    out = land(spark, tmp_path, lambda l, o, c: S.start_cell_hourly_stream(
+        spark, l, o, c, fmt="parquet", available_now=False))
+    assert len([p for p in (tmp_path / "ck" / "commits").iterdir() if p.name.isdigit()]) == len(FILES)
+    assert S.read_cell_hourly(spark, out).agg(F.sum("reports")).first()[0] == 8
+
+
 def test_scheduled_runs_over_csv_files(spark, tmp_path):
     from .test_sources import HEADER, line
     # Made-up daily CSV files landing between scheduled runs.
